@@ -1,0 +1,60 @@
+"""A keyed Parquet table that streaming micro-batches upsert into.
+
+Every micro-batch writes a complete new version of the table to its own
+folder ``v<batch id>``; a version counts once Spark's commit has written its
+``_SUCCESS`` marker, and readers take the highest committed version.  A
+replayed batch (after a restart) rewrites the same folder with the same
+content, so the sink is idempotent, and a failed write leaves the previous
+version readable.  Keys compare NULL-safely, so a NULL key is one key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def committed_versions(self) -> list[int]:
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        if not fs.exists(root):
+            return []
+        out = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    out.append(int(name[1:]))
+        return sorted(out)
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/v{version:012d}"
+
+    def read(self, schema=None) -> DataFrame | None:
+        versions = self.committed_versions()
+        if not versions:
+            return None
+        return self.spark.read.parquet(self._version_path(versions[-1]))
+
+    def upsert(self, updates: DataFrame, batch_id: int) -> None:
+        """Replace the rows of updated keys and add new keys, as version ``batch_id``."""
+        versions = [v for v in self.committed_versions() if v < batch_id]
+        merged = updates
+        if versions:
+            old = self.spark.read.parquet(self._version_path(versions[-1]))
+            cond = reduce(lambda a, b: a & b, [old[k].eqNullSafe(updates[k]) for k in self.keys])
+            merged = old.join(updates, cond, "left_anti").unionByName(updates)
+        merged.write.mode("overwrite").parquet(self._version_path(batch_id))
