@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
+
+# Marker a quoted empty field reads as, so that it stays an empty string and not NULL.
+_EMPTY = "\u0000empty\u0000"
 
 
 def write_partition(df: DataFrame, path: str, partition_col: str = "ds") -> None:
@@ -81,7 +86,7 @@ def read_csv_table(
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", corrupt)
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY)
         .option("escape", '"')
         .option("multiLine", True)
         .option("enforceSchema", False)
@@ -89,8 +94,17 @@ def read_csv_table(
         .schema(full)
         .csv(path)
     )
-    # Spark forbids queries over raw CSV that reference only the corrupt column; pin it first.
-    raw = raw.withColumn("__bad", F.col(corrupt).isNotNull())
-    rows = raw.filter(~F.col("__bad")).select(*[f.name for f in schema.fields])
-    rejected = raw.filter(F.col("__bad")).select(F.col(corrupt).alias("raw_line"))
+    # Spark reads the raw line only alongside parsed fields, so the parse is persisted once
+    # and both outputs read from it.
+    raw = raw.withColumn("__bad", F.col(corrupt).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = raw.filter(~F.col("__bad")).select(
+        *[
+            F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
+    # The raw line travels with the parsed fields (a query may not read the raw line alone).
+    rejected = raw.filter(F.col("__bad")).select(F.col(corrupt).alias("raw_line"), *[f.name for f in schema.fields])
     return rows, rejected
