@@ -25,6 +25,7 @@ from enrolcast.operators import metrics as M
 from enrolcast.operators import models as MD
 from enrolcast.operators import sampling as S
 from enrolcast.operators import stumps as B
+from enrolcast.operators import tuning as TU
 from enrolcast.plans import forecast as P
 from enrolcast.plans import scoring as SC
 from enrolcast.plans import training as TR
@@ -372,6 +373,15 @@ def fit_penalised_stumps(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
     return P.fit_production_model(_t(spark, root), as_of, B.BoostingParams.production().deterministic()).cache()
 
 
+def tune_boosting_cv(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Repeated 10 x 10 cross-validation of the production set and four one-group variations."""
+    train = P.training_split(_t(spark, root), as_of).filter(F.col("split") == "train")
+    feats = X.select_features(train).withColumn("__rid", F.monotonically_increasing_id())
+    feats = feats.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else feats.persist()
+    folds = S.repeated_folds(feats, 10, 10, 0)
+    return TU.tune(folds, B.BoostingParams.production())
+
+
 def _scoring_model(spark: SparkSession, root: str):
     t = _t(spark, root)
     model = P.fit_production_model(t, AS_OF)
