@@ -234,6 +234,32 @@ def yield_by_channel(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
     return M.rate_by(TR.training_basetable(_t(spark, root), as_of), ["utm_source_bucketing"])
 
 
+ENGAGEMENT_FLAGS = (
+    "uniform_ordered",
+    "accepted_first_rank",
+    "had_enrolled_sib",
+    "orientation_rsvp",
+    "total_orientation_rsvps",
+    "orientation_checkin",
+    "virtual_event_attended",
+    "in_person_event_attended",
+    "new_family_day",
+    "community_support_day",
+)
+
+
+def engagement_yield(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Observed enrolment rate of the training cohort for each value of each 0/1 engagement flag.
+
+    The flags are stacked into (flag, value) pairs and counted in one grouped
+    aggregation, so the cohort is scanned once for all flags.
+    """
+    rows = TR.training_basetable(_t(spark, root), as_of)
+    pairs = F.array(*[F.struct(F.lit(f).alias("flag"), F.col(f).alias("value")) for f in ENGAGEMENT_FLAGS])
+    stacked = rows.select("yield", F.explode(pairs).alias("p")).select("p.flag", "p.value", "yield")
+    return M.rate_by(stacked, ["flag", "value"])
+
+
 def observed_rate(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     return M.rate_by(TR.enrich_training_cohort(_t(spark, root), as_of), ["school", "scholar_grade"])
 

@@ -11,10 +11,19 @@ from importlib import resources
 PACKAGES = ("enrolcast.plans", "enrolcast.operators")
 
 
+# Placeholder a query's SQL uses to read the training cohort's own SQL as a subquery.
+COHORT = "__TRAINING_BASETABLE__"
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
+
+
 def oracle_queries() -> dict[str, str]:
     out: dict[str, str] = {}
     for pkg in PACKAGES:
         for entry in resources.files(pkg).iterdir():
             if entry.name.endswith(".sql"):
                 out[entry.name[: -len(".sql")]] = entry.read_text()
-    return dict(sorted(out.items()))
+    cohort = _strip_comments(out["training_basetable"])
+    return {k: v.replace(COHORT, cohort) for k, v in sorted(out.items())}
