@@ -25,7 +25,7 @@ from enrolcast.operators import metrics as M
 from enrolcast.operators import models as MD
 from enrolcast.operators import sampling as S
 from enrolcast.operators import stumps as B
-from enrolcast.operators import tuning as TU
+from enrolcast.operators import boosting as TU
 from enrolcast.plans import forecast as P
 from enrolcast.plans import scoring as SC
 from enrolcast.plans import training as TR

@@ -1,4 +1,4 @@
-"""Cross-validated tuning of the stump booster over repeated folds.
+"""Stump boosting with one narrow pass per round, and cross-validated tuning.
 
 Every candidate parameter set needs one model per (repeat, fold): with 10 x 10
 folds and a handful of candidates that is hundreds of models, all trained
@@ -56,8 +56,8 @@ def _gain(g, h, p):
 
 
 def _leaf(g, h, p) -> float:
-    t = math.copysign(max(abs(g) - p.lambda_l1, 0.0), g)
-    return -p.learning_rate * t / (h + p.lambda_l2)
+    t = math.copysign(max(abs(float(g)) - p.lambda_l1, 0.0), float(g))
+    return float(-p.learning_rate * t / (float(h) + p.lambda_l2))
 
 
 def best_split(g, h, n, offsets, categorical, feats, p: BoostingParams):
@@ -110,7 +110,7 @@ def _consider(holder, fi, gl, hl, nl, G, H, N, parent, p, left_of):
         return
     j = int(np.argmax(gain))
     if gain[j] > 1e-12 and (holder[0] is None or gain[j] > holder[0][2] + 1e-15):
-        holder[0] = (fi, left_of(j), float(gain[j]), float(gl[j]), float(hl[j]), float(gr[j]), float(hr[j]))
+        holder[0] = (fi, left_of(j), float(gain[j]), float(gl[j]), float(hl[j]), float(gr[j]), float(hr[j]), float(nl[j]), float(nr[j]))
 
 
 def _partials(meta: dict, tables_bc, final: bool):
@@ -127,14 +127,16 @@ def _partials(meta: dict, tables_bc, final: bool):
                 continue
             codes = np.stack(pdf["codes"].to_numpy()).astype(np.int64)
             y = pdf["y"].to_numpy(dtype=np.float64)
-            folds = np.stack(pdf["folds"].to_numpy()).astype(np.int64)
+            folds = np.stack(pdf["folds"].to_numpy()).astype(np.int64) if meta["repeat_of"] is not None else None
             bag = np.stack(pdf["bag"].to_numpy()) if meta["n_bag"] else None
             flat = codes + offsets[:-1][None, :]
             margin = np.tile(init, (len(y), 1))
             for f in range(flat.shape[1]):
                 margin += tables[:, flat[:, f]].T
-            fold_of = folds[:, meta["repeat_of"]]
-            member = fold_of != np.array(meta["fold_of"])[None, :]
+            if folds is None:
+                member = np.ones((len(y), M), dtype=bool)
+            else:
+                member = folds[:, meta["repeat_of"]] != np.array(meta["fold_of"])[None, :]
             if final:
                 held = ~member
                 wrong = ((margin > 0).astype(np.float64) != y[:, None]) & held
@@ -233,7 +235,7 @@ def cross_validated_errors(
                 if split is None:
                     tables[m, offsets[0] : offsets[1]] += _leaf(g[offsets[0] : offsets[1]].sum(), h[offsets[0] : offsets[1]].sum(), p)
                     continue
-                fi, left, _, gl, hl, gr, hr = split
+                fi, left, _, gl, hl, gr, hr, _, _ = split
                 lv, rv = _leaf(gl, hl, p), _leaf(gr, hr, p)
                 lo, hi = offsets[fi], offsets[fi + 1]
                 step = np.full(hi - lo, rv)
@@ -272,3 +274,89 @@ def tune(folds: DataFrame, base: BoostingParams, n_folds: int = 10, n_repeats: i
     best = min(range(len(rows)), key=lambda i: (rows[i][2], i))
     out = [(i, s, e, i == best) for i, s, e in rows]
     return folds.sparkSession.createDataFrame(out, "candidate int, params string, cv_error double, is_best boolean")
+
+
+def fit_stumps(
+    train: DataFrame,
+    predictors: Sequence[str] = C.PREDICTORS,
+    categorical: Sequence[str] = C.CATEGORICAL_PREDICTORS,
+    label: str = C.TARGET,
+    params: BoostingParams | None = None,
+) -> DataFrame:
+    """Fit one boosted stump model with one narrow pass per round; returns the model table.
+
+    Same split rule, penalties, subsampling and model-table layout as the
+    aggregation-per-round trainer ``stumps.fit_stumps``; each round is a single stage with no shuffle (the
+    tasks return partial histograms), so it scales with the row count rather
+    than with per-job overhead.
+    """
+    from enrolcast.operators.stumps import MODEL_SCHEMA
+
+    p = params or BoostingParams.production()
+    spark = train.sparkSession
+    data = train.select(*predictors, label)
+    spec = fit_bins(data, predictors, categorical, p.max_bins)
+    n_bag = -(-p.num_rounds // p.bagging_freq) if p.bagging_fraction < 1.0 and p.bagging_freq > 0 else 0
+    rh = row_hash(data, p.seed, columns=[*predictors, label])
+    bag = F.array(*[unit_hash(F.xxhash64(rh, F.lit(it))) for it in range(n_bag)]) if n_bag else F.array().cast("array<double>")
+    prepared = data.select(
+        _codes(spec, predictors).alias("codes"),
+        F.col(label).cast("double").alias("y"),
+        F.array().cast("array<int>").alias("folds"),
+        bag.alias("bag"),
+    )
+    prepared = prepared.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = [len(spec.categorical[f]) + 1 if f in spec.categorical else len(spec.numeric[f]) + 2 for f in predictors]
+    offsets = [0]
+    for size in sizes:
+        offsets.append(offsets[-1] + size)
+    meta = {"offsets": offsets, "n_bag": n_bag, "repeat_of": None, "fold_of": None, "candidate_of": [0], "bagging": [(p.bagging_fraction, p.bagging_freq)]}
+    cat = [f in spec.categorical for f in predictors]
+
+    def run_pass(tables, init, t):
+        bc = spark.sparkContext.broadcast((tables, init, t))
+        blobs = prepared.mapInPandas(_partials(meta, bc, False), _PARTIAL).collect()
+        bc.destroy()
+        return np.sum([np.frombuffer(b["blob"], dtype=np.float64).reshape(1, 3, offsets[-1]) for b in blobs], axis=0)[0]
+
+    tables = np.zeros((1, offsets[-1]))
+    try:
+        first = run_pass(tables, np.zeros(1), -1)
+        cnt = first[2, offsets[0] : offsets[1]].sum()
+        if cnt == 0:
+            raise ValueError("no training rows")
+        pos = 0.5 * cnt - first[0, offsets[0] : offsets[1]].sum()
+        mean = min(max(pos / cnt, 1e-15), 1 - 1e-15)
+        init = math.log(mean / (1 - mean))
+        rng = random.Random(p.seed)
+        F_ = len(predictors)
+        n_feat = max(1, int(F_ * p.feature_fraction + 0.5))
+        rows = []
+        for t in range(p.num_rounds):
+            g, h, n = run_pass(tables, np.array([init]), t)
+            feats = sorted(rng.sample(range(F_), n_feat)) if n_feat < F_ else list(range(F_))
+            split = best_split(g, h, n, offsets, cat, feats, p)
+            lo0, hi0 = offsets[0], offsets[1]
+            if split is None:
+                v = _leaf(g[lo0:hi0].sum(), h[lo0:hi0].sum(), p)
+                tables[0, lo0:hi0] += v
+                rows.append((t, None, None, None, None, v, v, int(n[lo0:hi0].sum()), 0, init))
+                continue
+            fi, left, _, gl, hl, gr, hr, nl, nr = split
+            lv, rv = _leaf(gl, hl, p), _leaf(gr, hr, p)
+            lo, hi = offsets[fi], offsets[fi + 1]
+            step = np.full(hi - lo, rv)
+            step[np.array(left, dtype=int)] = lv
+            tables[0, lo:hi] += step
+            f = predictors[fi]
+            if cat[fi]:
+                vocab = spec.categorical[f]
+                rows.append((t, f, None, [vocab[k] for k in left], False, lv, rv, int(nl), int(nr), init))
+            else:
+                null_code = hi - lo - 1
+                value_codes = [k for k in left if k != null_code]
+                threshold = spec.numeric[f][max(value_codes)]
+                rows.append((t, f, float(threshold), None, null_code in left, lv, rv, int(nl), int(nr), init))
+    finally:
+        prepared.unpersist()
+    return spark.createDataFrame(rows, MODEL_SCHEMA)

@@ -282,7 +282,7 @@ def probability(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
-def _pin(df: DataFrame, reliable: bool) -> DataFrame:
+def pin(df: DataFrame, reliable: bool) -> DataFrame:
     """Persist a frame; with ``reliable`` also write it to the session's checkpoint folder."""
     if reliable and df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
@@ -333,7 +333,7 @@ def fit_stumps(
     rowhash = row_hash(data, p.seed, columns=[*predictors, "__label"])
     n_bag = -(-p.num_rounds // p.bagging_freq) if p.bagging_fraction < 1.0 and p.bagging_freq > 0 else 0
     bag = F.array(*[unit_hash(F.xxhash64(rowhash, F.lit(it))) for it in range(n_bag)]) if n_bag else F.array().cast("array<double>")
-    state = _pin(data.select(F.array(*keys).alias("__bins"), "__y", bag.alias("__bag")), reliable=True)
+    state = pin(data.select(F.array(*keys).alias("__bins"), "__y", bag.alias("__bag")), reliable=True)
     stats = state.agg(F.count(F.lit(1)).alias("n"), F.sum("__y").alias("pos")).first()
     n, pos = int(stats["n"]), float(stats["pos"] or 0.0)
     if n == 0:
@@ -341,7 +341,7 @@ def fit_stumps(
         raise ValueError("no training rows")
     mean = min(max(pos / n, 1e-15), 1 - 1e-15)
     init = math.log(mean / (1 - mean))
-    current = _pin(state.withColumn("__m", F.lit(init)), reliable=False)
+    current = pin(state.withColumn("__m", F.lit(init)), reliable=False)
     rng = random.Random(p.seed)
     n_feat = max(1, int(len(predictors) * p.feature_fraction + 0.5))
     rows: list = []
@@ -388,7 +388,7 @@ def fit_stumps(
                 i = list(predictors).index(tree[1])
                 cond = _tree_condition(tree, i, tree[1] in spec.categorical)
                 step = F.when(cond, F.lit(tree[5])).otherwise(F.lit(tree[6]))
-            nxt = _pin(current.withColumn("__m", F.col("__m") + step), reliable=(t + 1) % checkpoint_every == 0)
+            nxt = pin(current.withColumn("__m", F.col("__m") + step), reliable=(t + 1) % checkpoint_every == 0)
             previous = [current]
             current = nxt
     finally:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from enrolcast import config as C
 from enrolcast.functions import rules as R
+from enrolcast.operators import boosting as BT
 from enrolcast.operators import features as X
 from enrolcast.operators import sampling as S
 from enrolcast.operators import stumps as B
@@ -116,9 +117,18 @@ def training_split(t: Tables, as_of: dt.date, test_fraction: float = 0.25, seed:
 
 
 def fit_production_model(t: Tables, as_of: dt.date, params: B.BoostingParams | None = None) -> DataFrame:
-    """Production stump model fitted on the 'train' part of the cohort."""
+    """Production stump model fitted on the 'train' part of the cohort.
+
+    The training rows are pinned once (checkpointed to the shared folder when
+    the session names one), so binning and boosting never recompute the
+    cohort joins.
+    """
     train = X.select_features(training_split(t, as_of).filter(F.col("split") == "train"))
-    return B.fit_stumps(train, params=params)
+    train = B.pin(train, reliable=True)
+    try:
+        return BT.fit_stumps(train, params=params).cache()
+    finally:
+        train.unpersist()
 
 
 def score_open_offers(t: Tables, run_date: dt.date, model: DataFrame) -> DataFrame:

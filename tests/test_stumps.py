@@ -107,3 +107,16 @@ def test_deterministic_fit_is_reproducible(spark, planted):
     for x, y in zip(a, b):
         assert x["feature"] == y["feature"] and x["left_rows"] == y["left_rows"]
         assert abs(x["left_value"] - y["left_value"]) < 1e-9
+
+
+@pytest.mark.parametrize("deterministic", [True, False])
+def test_narrow_pass_trainer_equals_aggregation_trainer(planted, deterministic):
+    from enrolcast.operators import boosting
+
+    p = replace(B.BoostingParams.production(), num_rounds=10)
+    if deterministic:
+        p = p.deterministic()
+    a = B.StumpModel.from_table(B.fit_stumps(planted, params=p))
+    b = B.StumpModel.from_table(boosting.fit_stumps(planted, params=p))
+    diff = planted.select(F.max(F.abs(a.margin() - b.margin()))).first()[0]
+    assert diff < 1e-9
