@@ -11,8 +11,12 @@ from importlib import resources
 PACKAGES = ("enrolcast.plans", "enrolcast.operators")
 
 
-# Placeholder a query's SQL uses to read the training cohort's own SQL as a subquery.
-COHORT = "__TRAINING_BASETABLE__"
+# Placeholders a query's SQL uses to read another query's SQL as a subquery.
+INCLUDES = {
+    "__TRAINING_BASETABLE__": "training_basetable",
+    "__SCORING_BASETABLE__": "scoring_basetable",
+    "__ENRICH_TRAINING_COHORT__": "enrich_training_cohort",
+}
 
 
 def _strip_comments(sql: str) -> str:
@@ -25,5 +29,10 @@ def oracle_queries() -> dict[str, str]:
         for entry in resources.files(pkg).iterdir():
             if entry.name.endswith(".sql"):
                 out[entry.name[: -len(".sql")]] = entry.read_text()
-    cohort = _strip_comments(out["training_basetable"])
-    return {k: v.replace(COHORT, cohort) for k, v in sorted(out.items())}
+    def expand(sql: str) -> str:
+        for marker, name in INCLUDES.items():
+            if marker in sql:
+                sql = sql.replace(marker, expand(_strip_comments(out[name])))
+        return sql
+
+    return {k: expand(v) for k, v in sorted(out.items())}
