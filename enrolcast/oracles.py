@@ -16,6 +16,7 @@ INCLUDES = {
     "__TRAINING_BASETABLE__": "training_basetable",
     "__SCORING_BASETABLE__": "scoring_basetable",
     "__ENRICH_TRAINING_COHORT__": "enrich_training_cohort",
+    "__COMMUTE_LOOKUP__": "commute_lookup",
 }
 
 
