@@ -434,6 +434,26 @@ def split_importance(spark: SparkSession, root: str) -> DataFrame:
     return B.split_importance(model)
 
 
+def holdout_calibration(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Observed against predicted enrolment rate per probability band on the held-out quarter.
+
+    The production model is fitted on the 'train' rows and scores the 'test'
+    rows of the same cohort; each band reports its rows, mean predicted
+    probability and observed rate, so a band's label can be checked against
+    what happened.
+    """
+    t = _t(spark, root)
+    split = B.pin(P.training_split(t, as_of), reliable=True)
+    model = TU.fit_stumps(X.select_features(split.filter(F.col("split") == "train")))
+    scored = B.with_scores(split.filter(F.col("split") == "test"), B.StumpModel.from_table(model))
+    banded = scored.withColumn("yield_bucket", R.probability_band("probability"))
+    return banded.groupBy("yield_bucket").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("probability").alias("predicted_rate"),
+        F.avg(F.col("yield").cast("double")).alias("observed_rate"),
+    )
+
+
 def yield_forecast(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Nightly forecast written to ``<shared>/predictions`` (partitioned by ds); returns that ds."""
     return P.run_forecast(_t(spark, root), run_date, output_dir=sinks.shared_folder(spark, "predictions"))

@@ -102,3 +102,13 @@ def raw_load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit every raw table under its declared schema (fails on schema drift)."""
     parts = [audit_table(read_table(spark, root, name), name) for name in RAW_SCHEMAS]
     return reduce(DataFrame.unionByName, parts)
+
+
+def asof_query(spark: SparkSession, root: str, sql: str, as_of, tables=RAW_SCHEMAS) -> DataFrame:
+    """Run SQL text over the raw tables with the as-of date bound as ``:as_of`` (never spliced).
+
+    Each raw table is registered as a temporary view under its own name.
+    """
+    for name in tables:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return spark.sql(sql, args={"as_of": as_of})

@@ -104,3 +104,14 @@ def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
     spark.createDataFrame([("s1", d, "P", False, True), ("s2", d, "T", False, True)], schema).write.parquet(str(src / "b2"))
     table = ST.days_active_stream(spark, str(tmp_path / "src"), folder)
     assert sorted(map(tuple, table.collect())) == [("s1", 4), ("s2", 1)]
+
+
+def test_asof_query_binds_the_date(spark, data_dir):
+    import datetime as dt
+    from enrolcast.sources.tables import asof_query
+
+    root = os.path.join(data_dir, "sf0.01")
+    sql = "SELECT count(*) AS n FROM offers WHERE offer_date__c <= :as_of"
+    n = asof_query(spark, root, sql, dt.date(2023, 4, 11), tables=["offers"]).first()["n"]
+    want = spark.read.parquet(f"{root}/offers.parquet").filter(F.col("offer_date__c") <= F.lit(dt.date(2023, 4, 11))).count()
+    assert n == want
