@@ -1,0 +1,2 @@
+-- Marketing channel of each cohort row by the ordered rules.
+SELECT student_id, esd_id, application_id, recruiter_full_name, utm_source_bucketing FROM (__CHANNEL_ROWS__)

@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB dialect) stating the results of the rule-based queries.
 
-Each query's SQL lives beside its code as ``<query>.sql``; this module only
-collects them by name so tests can compare Spark results with them.
+Each query's SQL lives beside its code as ``<query>.sql`` (shared pieces as
+``<name>.sqlpart``); this module only collects them by name, expanding
+``__NAME__`` markers into the named SQL, so tests can compare Spark results
+with them.
 """
 
 from __future__ import annotations
@@ -17,6 +19,11 @@ INCLUDES = {
     "__SCORING_BASETABLE__": "scoring_basetable",
     "__ENRICH_TRAINING_COHORT__": "enrich_training_cohort",
     "__COMMUTE_LOOKUP__": "commute_lookup",
+    "__CHANNEL_ROWS__": "channel_rows",
+    "__ENGAGEMENT_ROLLUP__": "engagement_rollup",
+    "__DAYS_ACTIVE__": "days_active",
+    "__RETENTION_LABEL__": "retention_label",
+    "__EVENT_FLAGS__": "event_flags",
 }
 
 
@@ -26,14 +33,18 @@ def _strip_comments(sql: str) -> str:
 
 def oracle_queries() -> dict[str, str]:
     out: dict[str, str] = {}
+    parts: dict[str, str] = {}
     for pkg in PACKAGES:
         for entry in resources.files(pkg).iterdir():
             if entry.name.endswith(".sql"):
                 out[entry.name[: -len(".sql")]] = entry.read_text()
+            elif entry.name.endswith(".sqlpart"):
+                parts[entry.name[: -len(".sqlpart")]] = entry.read_text()
+    sources = {**parts, **out}
     def expand(sql: str) -> str:
         for marker, name in INCLUDES.items():
             if marker in sql:
-                sql = sql.replace(marker, expand(_strip_comments(out[name])))
+                sql = sql.replace(marker, expand(_strip_comments(sources[name])))
         return sql
 
     return {k: expand(v) for k, v in sorted(out.items())}
