@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrolcast import config as C
+from enrolcast.operators.joins import left_join_nullable
 
 
 def counting_row(
@@ -65,7 +66,7 @@ def retention_label(attendance: DataFrame, enrolment: DataFrame, min_days: int =
 def join_yield(rows: DataFrame, retained: DataFrame, key: str = "esd_id") -> DataFrame:
     """yield = 1 when the row's scholar id is in the retained set (distinct, so rows never multiply)."""
     r = retained.select(F.col("sa_scholar_id").alias("__retained"))
-    return rows.join(r, F.col(key) == F.col("__retained"), "left").withColumn(
+    return left_join_nullable(rows, r, [(key, "__retained")]).withColumn(
         "yield", F.col("__retained").isNotNull().cast("int")
     ).drop("__retained")
 

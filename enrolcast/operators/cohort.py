@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from enrolcast import config as C
 from enrolcast.functions import rules as R
+from enrolcast.operators.joins import left_join_nullable
 
 
 def accepted_cohort(
@@ -170,11 +171,9 @@ def priority_triples(priorities: DataFrame) -> DataFrame:
 def join_rank_priority(rows: DataFrame, priorities: DataFrame, rank_col: str = "accepted_first_rank") -> DataFrame:
     """Left join of rows to the priority group recorded at their accepted rank."""
     p = priority_triples(priorities)
-    return rows.join(
-        p,
-        (F.col("application_id") == F.col("p_application")) & (F.col(rank_col) == F.col("p_rank")),
-        "left",
-    ).drop("p_application", "p_rank")
+    return left_join_nullable(rows, p, [("application_id", "p_application"), (rank_col, "p_rank")]).drop(
+        "p_application", "p_rank"
+    )
 
 
 def sibling_flag(group_col: str = "priority_group", groups: Sequence[str] = C.SIBLING_PRIORITY_GROUPS):
@@ -216,8 +215,7 @@ def join_dimensions(rows: DataFrame, schools: DataFrame, manual_lists: DataFrame
         .drop("school_id")
         .join(referral_list(manual_lists), F.col("application_name") == F.col("referral_name"), "left")
         .drop("referral_name")
-        .join(pc, F.col("parent_id") == F.col("pc_parent_id"), "left")
-    )
+    ).transform(lambda df: left_join_nullable(df, pc, [("parent_id", "pc_parent_id")]))
 
 
 def enrich_dimensions(students, contacts, applications, offers, schools, manual_lists) -> DataFrame:

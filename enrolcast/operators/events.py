@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from enrolcast import config as C
 from enrolcast.functions import rules as R
+from enrolcast.operators.joins import left_join_nullable
 
 FLAG_COLUMNS = (
     "rsvp",
@@ -101,9 +102,7 @@ def engagement_rollup(eligible_apps: DataFrame, registrations: DataFrame) -> Dat
     def zero_null(c: Column) -> Column:
         return F.max(F.coalesce(c, F.lit(0)))
 
-    joined = eligible_apps.select("name", "parent_contact__c").join(
-        ev, F.col("parent_contact__c") == F.col("parent_key"), "left"
-    )
+    joined = left_join_nullable(eligible_apps.select("name", "parent_contact__c"), ev, [("parent_contact__c", "parent_key")])
     return joined.groupBy(F.col("name").alias("application_name"), "parent_key").agg(
         zero_null(F.col("orientation_rsvp")).alias("orientation_rsvp"),
         zero_null(F.col("orientation_checkin")).alias("orientation_checkin"),
@@ -146,7 +145,7 @@ def apply_checkin_override(rows: DataFrame, checkins: DataFrame, parent_col: str
         "total_orientation_rsvps",
         R.flag((F.col("orientation_rsvp") == 1) | (F.col("orientation_checkin") == 1)),
     )
-    out = rows.join(checkins, F.col(parent_col) == F.col("checkin_parent"), "left")
+    out = left_join_nullable(rows, checkins, [(parent_col, "checkin_parent")])
     return out.withColumn(
         "orientation_checkin",
         F.when(F.col("checkin_parent").isNotNull(), F.lit(1)).otherwise(F.col("orientation_checkin")),
