@@ -454,9 +454,21 @@ def holdout_calibration(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
     )
 
 
-def yield_forecast(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
-    """Nightly forecast written to ``<shared>/predictions`` (partitioned by ds); returns that ds."""
-    return P.run_forecast(_t(spark, root), run_date, output_dir=sinks.shared_folder(spark, "predictions"))
+def yield_forecast(
+    spark: SparkSession,
+    root: str,
+    run_date: dt.date = RUN_DATE,
+    output_dir: str | None = None,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Nightly forecast for ``run_date``.
+
+    Writes one ``ds`` partition under ``output_dir`` (default: the shared
+    folder's ``predictions``) and returns it; with ``dry_run`` returns the
+    rows without writing.
+    """
+    out = None if dry_run else (output_dir or sinks.shared_folder(spark, "predictions"))
+    return P.run_forecast(_t(spark, root), run_date, output_dir=out, dry_run=dry_run)
 
 
 def train_score_drift(spark: SparkSession, root: str) -> DataFrame:
