@@ -47,4 +47,7 @@ def oracle_queries() -> dict[str, str]:
                 sql = sql.replace(marker, expand(_strip_comments(sources[name])))
         return sql
 
+    from enrolcast.sources.tables import RAW_LOAD_AUDIT_SQL
+
+    out["raw_load_audit"] = RAW_LOAD_AUDIT_SQL
     return {k: expand(v) for k, v in sorted(out.items())}

@@ -112,3 +112,21 @@ def asof_query(spark: SparkSession, root: str, sql: str, as_of, tables=RAW_SCHEM
     for name in tables:
         read_table(spark, root, name).createOrReplaceTempView(name)
     return spark.sql(sql, args={"as_of": as_of})
+
+
+def _audit_sql() -> str:
+    """DuckDB SQL stating the audit: one SELECT per (table, column), unioned."""
+    parts = []
+    for name, schema in RAW_SCHEMAS.items():
+        repeated = f"(SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name}))"
+        for f in schema.fields:
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+                f"count(*) - count({f.name}) AS nulls, count(DISTINCT {f.name}) AS distinct_values, "
+                f"{repeated} AS repeated_rows FROM {name}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Row, NULL, distinct-value and repeated-row counts of every raw column, as DuckDB SQL.
+RAW_LOAD_AUDIT_SQL = _audit_sql()
