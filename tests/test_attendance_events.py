@@ -56,3 +56,23 @@ def test_override_duplicates_rows_per_listing(spark):
     out = E.apply_checkin_override(rows, checkins, "parent_id").collect()
     assert len(out) == 2
     assert all(r["orientation_checkin"] == 1 and r["total_orientation_rsvps"] == 0 for r in out)
+
+
+def test_active_scholars_within_two_percent(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from enrolcast.sources.tables import read_table
+
+    att = read_table(spark, os.path.join(data_dir, "sf0.01"), "attendance")
+    got = {r["month"]: r["scholars"] for r in A.active_scholars_by_month(att).collect()}
+    exact = (
+        att.filter(A.counting_row())
+        .groupBy(F.trunc("date_key", "month").alias("month"))
+        .agg(F.count_distinct("sa_scholar_id").alias("n"))
+        .collect()
+    )
+    assert set(got) == {r["month"] for r in exact}
+    for r in exact:
+        assert abs(got[r["month"]] - r["n"]) <= 0.02 * r["n"]
