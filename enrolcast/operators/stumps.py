@@ -1,11 +1,15 @@
 """Gradient-boosted decision stumps with L1/L2 penalties, on Spark.
 
 Training is histogram-based: the training frame is persisted once with a bin
-key per predictor, and every boosting round is one Spark aggregation of the
-gradient, Hessian and row count per (predictor, bin) over the in-bag rows.
-Only that histogram (predictors x bins, a few hundred rows) reaches the Spark
-driver, which picks the split.  The margin of each round is recompiled from
-the model table into one Column expression, so the lineage stays flat.
+key per predictor and a running margin, and every boosting round is one
+Spark aggregation of the gradient, Hessian and row count per (predictor,
+bin) over the in-bag rows.  Only that histogram (predictors x bins, a few
+hundred rows) reaches the Spark driver, which picks the split; the margin is
+then updated by one small expression, and the frame is checkpointed every
+few rounds so the lineage stays flat.  ``enrolcast.operators.boosting`` runs
+the same algorithm with one narrow pass per round; this module also holds
+the split rule, the model-table layout and the Column compilation of models
+that both share.
 
 Two-leaf trees make the model additive: the margin is the sum of one
 piecewise-constant function per predictor.  Scoring and per-predictor
