@@ -1,32 +1,44 @@
 """A keyed Parquet table that streaming micro-batches upsert into.
 
-Every micro-batch writes a complete new version of the table to its own
-folder ``v<batch id>``; a version counts once Spark's commit has written its
-``_SUCCESS`` marker, and readers take the highest committed version.  A
-replayed batch (after a restart) rewrites the same folder with the same
-content, so the sink is idempotent, and a failed write leaves the previous
-version readable.  Keys compare NULL-safely, so a NULL key is one key.
+Rows are spread over a fixed number of hash buckets of the key.  Micro-batch
+``b`` rewrites only the buckets its updated keys fall in, into the folder
+``v<b>/__bucket=<n>``, and then writes a manifest (``v<b>/_manifest``) that
+names, for every bucket, the version folder holding its current rows.  A
+version counts once its manifest has Spark's ``_SUCCESS`` marker, and readers
+take the highest committed version, so a failed write leaves the previous
+version readable.  A replayed batch (after a restart) rewrites the same
+folders with the same content, so the sink is idempotent.  Keys compare
+NULL-safely, so a NULL key is one key.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+BUCKET = "__bucket"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.buckets = buckets
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/v{version:012d}"
+
     def committed_versions(self) -> list[int]:
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.path)
@@ -36,25 +48,48 @@ class KeyedTable:
         for st in fs.listStatus(root):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                marker = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_manifest/_SUCCESS")
+                if fs.exists(marker):
                     out.append(int(name[1:]))
         return sorted(out)
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v{version:012d}"
+    def _manifest(self, version: int) -> dict:
+        text = self.spark.read.text(f"{self._version_path(version)}/_manifest").first()["value"]
+        return json.loads(text)
 
-    def read(self, schema=None) -> DataFrame | None:
+    def read(self) -> DataFrame | None:
         versions = self.committed_versions()
         if not versions:
             return None
-        return self.spark.read.parquet(self._version_path(versions[-1]))
+        manifest = self._manifest(versions[-1])
+        schema = StructType.fromJson(json.loads(manifest["schema"]))
+        paths = [f"{self.path}/{p}" for p in manifest["buckets"].values()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Replace the rows of updated keys and add new keys, as version ``batch_id``."""
-        versions = [v for v in self.committed_versions() if v < batch_id]
-        merged = updates
-        if versions:
-            old = self.spark.read.parquet(self._version_path(versions[-1]))
-            cond = reduce(lambda a, b: a & b, [old[k].eqNullSafe(updates[k]) for k in self.keys])
-            merged = old.join(updates, cond, "left_anti").unionByName(updates)
-        merged.write.mode("overwrite").parquet(self._version_path(batch_id))
+        previous = [v for v in self.committed_versions() if v < batch_id]
+        current = self._manifest(previous[-1])["buckets"] if previous else {}
+        tagged = updates.withColumn(BUCKET, self._bucket())
+        touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
+        merged = tagged
+        old_paths = [f"{self.path}/{current[str(b)]}" for b in touched if str(b) in current]
+        if old_paths:
+            old = self.spark.read.schema(updates.schema).parquet(*old_paths).withColumn(BUCKET, self._bucket())
+            cond = reduce(lambda a, b: a & b, [old[k].eqNullSafe(tagged[k]) for k in self.keys])
+            merged = old.join(tagged, cond, "left_anti").unionByName(tagged)
+        version = self._version_path(batch_id)
+        if touched:
+            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(version)
+        buckets = dict(current)
+        for b in touched:
+            buckets[str(b)] = f"v{batch_id:012d}/{BUCKET}={b}"
+        manifest = json.dumps({"schema": updates.schema.json(), "buckets": buckets})
+        self.spark.createDataFrame([(manifest,)], "value string").coalesce(1).write.mode("overwrite").text(
+            f"{version}/_manifest"
+        )
