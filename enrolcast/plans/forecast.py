@@ -119,16 +119,17 @@ def training_split(t: Tables, as_of: dt.date, test_fraction: float = 0.25, seed:
 def fit_production_model(t: Tables, as_of: dt.date, params: B.BoostingParams | None = None) -> DataFrame:
     """Production stump model fitted on the 'train' part of the cohort.
 
-    The training rows are pinned once (checkpointed to the shared folder when
-    the session names one), so binning and boosting never recompute the
-    cohort joins.
+    The enriched cohort is pinned once (checkpointed to the shared folder when
+    the session names one), so the split quantile, binning and boosting never
+    recompute the cohort joins.
     """
-    train = X.select_features(training_split(t, as_of).filter(F.col("split") == "train"))
-    train = B.pin(train, reliable=True)
+    cohort = B.pin(enrich_training_cohort(t, as_of), reliable=True)
     try:
+        split = S.holdout_split(cohort, 0.25, 0)
+        train = X.select_features(split.filter(F.col("split") == "train"))
         return BT.fit_stumps(train, params=params).cache()
     finally:
-        train.unpersist()
+        cohort.unpersist()
 
 
 def score_open_offers(t: Tables, run_date: dt.date, model: DataFrame) -> DataFrame:
