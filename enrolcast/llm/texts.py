@@ -6,14 +6,16 @@ line feed, vertical tab, form feed, carriage return).
 
 from __future__ import annotations
 
-import uuid
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from enrolcast.sources.sinks import fresh_folder
+
 BLANKS = " \t\n\x0b\x0c\r"
 
 _IS_BLANK = np.isin(np.arange(256), np.frombuffer(BLANKS.encode(), np.uint8))
@@ -29,8 +31,12 @@ _CHUNK = 1 << 20
 
 def words(text: Column) -> Column:
     """Array of the text's words; a NULL text has none."""
-    spaced = F.translate(F.coalesce(text, F.lit("")), BLANKS, " " * len(BLANKS))
-    return F.filter(F.split(spaced, " "), lambda word: word != "")
+    return F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda word: word != "")
+
+
+def lower_ascii(text: Column) -> Column:
+    """A-Z in lower case, all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def count_words(text: Column) -> Column:
@@ -45,17 +51,9 @@ def pinned(df: DataFrame) -> DataFrame:
     reads take only the columns they need.  The folder is shared by all
     executors, so a lost executor costs no more than the tasks it ran.
     """
-    spark = df.sparkSession
-    path = f"{shared_folder(spark)}/{uuid.uuid4().hex}"
+    path = fresh_folder(df.sparkSession, "pinned")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def shared_folder(spark: SparkSession) -> str:
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return folder
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
