@@ -17,7 +17,7 @@ BUCKETS = 4096
 
 def quality_weight(text: Column) -> Column:
     """Sampling weight of a text: 1 for plain prose, falling to 0.1 as symbols take over."""
-    plain = 1 - F.regexp_count(text, F.lit(r"[#*$%&|<>]")) / F.length(text)
+    plain = 1 - F.try_divide(F.regexp_count(text, F.lit(r"[#*$%&|<>]")), F.length(text))
     return F.coalesce(F.greatest(F.lit(0.1), F.pow(plain, F.lit(4))), F.lit(1.0))
 
 

@@ -9,9 +9,9 @@ from enrolcast.llm.texts import pinned, words
 
 #: Shares by which a document is judged; large values are bad.
 RATES = {
-    "symbol_rate": "n_symbols / word_chars",
-    "repeat_rate": "n_repeat_words / n_words",
-    "dup_line_rate": "n_dup_lines / n_lines",
+    "symbol_rate": "try_divide(n_symbols, word_chars)",
+    "repeat_rate": "try_divide(n_repeat_words, n_words)",
+    "dup_line_rate": "try_divide(n_dup_lines, n_lines)",
 }
 #: A document is out when a rate lies over the upper quartile by so many spreads between
 #: median and upper quartile, but never for less than the rate's margin: a few repeated

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +15,23 @@ from enrolcast.llm.texts import pinned
 
 #: Labelled documents to learn from, at most; chosen by a hash of the id.
 MAX_LABELLED = 20_000
-FEATURES = 1 << 16
 FOLDS = 3
+#: Terms that each category's model sees: those whose share of positive texts stands out most.
+TELLING_TERMS = 100
+#: A missed text weighs as much as so many false alarms.
+POSITIVE_WEIGHT = 4.0
 #: Order of the chain: whether a text is junk, then whether it is toxic.
 CATEGORIES = ("junk", "toxic")
 THRESHOLD = 0.5
 
 
 @dataclass
-class Chain:
-    categories: tuple[str, ...]
-    models: list[LogisticRegressionModel]
+class Link:
+    """One category's part of the chain: the terms that tell it and a linear model over them."""
+
+    category: str
+    terms: CountVectorizerModel
+    model: LogisticRegressionModel
 
 
 def _terms(text: Column) -> Column:
@@ -34,20 +40,37 @@ def _terms(text: Column) -> Column:
 
 
 def _with_words(docs: DataFrame) -> DataFrame:
-    rows = docs.withColumn("terms", _terms(F.col("text"))).drop("text")
-    return HashingTF(inputCol="terms", outputCol="words", numFeatures=FEATURES, binary=True).transform(rows).drop("terms")
+    return docs.withColumn("words", _terms(F.col("text"))).drop("text")
+
+
+def _telling(rows: DataFrame, category: str) -> CountVectorizerModel:
+    """Terms with the largest chi-squared statistic against the category."""
+    share = rows.agg(F.avg(category)).first()[0]
+    held = rows.select(category, F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.sum(category).alias("hits"))
+    surprise = F.try_divide(F.pow(F.col("hits") - F.col("n") * share, F.lit(2)), F.col("n") * (share * (1 - share)))
+    best = held.orderBy(F.desc(surprise), "word").limit(TELLING_TERMS).collect()
+    return CountVectorizerModel.from_vocabulary([r["word"] for r in best], inputCol="words", outputCol="telling")
+
+
+def _joined(rows: DataFrame, terms: CountVectorizerModel, earlier: list[str]) -> DataFrame:
+    return VectorAssembler(inputCols=["telling", *earlier], outputCol="features").transform(terms.transform(rows))
 
 
-def _joined(rows: DataFrame, earlier: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=["words", *earlier], outputCol="features").transform(rows)
+def _fit(rows: DataFrame, category: str, earlier: list[str]) -> Link:
+    terms = _telling(rows, category)
+    weighed = _joined(rows, terms, earlier).select("features", category, F.when(F.col(category) == 1, POSITIVE_WEIGHT).otherwise(1.0).alias("weight"))
+    learner = LogisticRegression(labelCol=category, weightCol="weight", maxIter=30, regParam=0.01, elasticNetParam=1.0, standardization=False)
+    return Link(category, terms, learner.fit(pinned(weighed)))
 
 
-def _scored(rows: DataFrame, model: LogisticRegressionModel, category: str, earlier: list[str]) -> DataFrame:
-    out = model.transform(_joined(rows, earlier)).withColumn(f"p_{category}", vector_to_array("probability")[1])
-    return out.drop("features", "rawPrediction", "probability", "prediction")
+def _scored(rows: DataFrame, link: Link, earlier: list[str]) -> DataFrame:
+    out = link.model.transform(_joined(rows, link.terms, earlier))
+    return out.withColumn(f"p_{link.category}", vector_to_array("probability")[1]).drop(
+        "telling", "features", "rawPrediction", "probability", "prediction"
+    )
 
 
-def fit_chain(labelled: DataFrame, categories: tuple[str, ...] = CATEGORIES) -> Chain:
+def fit_chain(labelled: DataFrame, categories: tuple[str, ...] = CATEGORIES) -> list[Link]:
     """Fit one linear model for each category, in order (columns doc_id, text and a 0/1 column each).
 
     While fitting, a later model sees the earlier probabilities as they look
@@ -56,30 +79,27 @@ def fit_chain(labelled: DataFrame, categories: tuple[str, ...] = CATEGORIES) ->
     """
     rows = labelled.dropna(subset=list(categories)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
     rows = pinned(_with_words(rows.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)))))
-    models, earlier = [], []
+    chain, earlier = [], []
     for k, category in enumerate(categories):
-        learner = LogisticRegression(labelCol=category, maxIter=30, regParam=1e-3, standardization=False)
-        models.append(learner.fit(_joined(rows, earlier)))
+        chain.append(_fit(rows, category, earlier))
         if k + 1 < len(categories):
-            folds = [
-                _scored(rows.where(F.col("fold") == f), learner.fit(_joined(rows.where(F.col("fold") != f), earlier)), category, earlier)
-                for f in range(FOLDS)
-            ]
+            inside, outside = ([rows.where((F.col("fold") == f) == own) for f in range(FOLDS)] for own in (True, False))
+            folds = [_scored(a, _fit(b, category, earlier), earlier) for a, b in zip(inside, outside, strict=True)]
             rows = pinned(reduce(DataFrame.union, folds))
             earlier.append(f"p_{category}")
-    return Chain(categories, models)
+    return chain
 
 
-def scored(docs: DataFrame, chain: Chain) -> DataFrame:
+def scored(docs: DataFrame, chain: list[Link]) -> DataFrame:
     """Probability of each category for each document (columns doc_id and text).
 
     NULL and empty texts are scored as texts without words.  Repeated rows are
     scored alike, each on its own.
     """
     rows, earlier = _with_words(docs.select("doc_id", "text")), []
-    for category, model in zip(chain.categories, chain.models, strict=True):
-        rows = _scored(rows, model, category, earlier)
-        earlier.append(f"p_{category}")
+    for link in chain:
+        rows = _scored(rows, link, earlier)
+        earlier.append(f"p_{link.category}")
     return rows.select("doc_id", *earlier)
 
 
