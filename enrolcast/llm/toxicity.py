@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +15,7 @@ from enrolcast.llm.texts import pinned
 
 #: Labelled documents to learn from, at most; chosen by a hash of the id.
 MAX_LABELLED = 20_000
+STEM = 5
 FOLDS = 3
 #: Terms that each category's model sees: those whose share of positive texts stands out most.
 TELLING_TERMS = 100
@@ -35,8 +36,9 @@ class Link:
 
 
 def _terms(text: Column) -> Column:
-    """Distinct lower-cased letter runs of the whole text."""
-    return F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
+    """First five letters, in lower case, of each word of the whole text; endings vary too much to learn."""
+    letters = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"), lambda w: w != "")
+    return F.transform(letters, lambda w: F.substring(w, 1, STEM))
 
 
 def _with_words(docs: DataFrame) -> DataFrame:
@@ -46,20 +48,23 @@ def _with_words(docs: DataFrame) -> DataFrame:
 def _telling(rows: DataFrame, category: str) -> CountVectorizerModel:
     """Terms with the largest chi-squared statistic against the category."""
     share = rows.agg(F.avg(category)).first()[0]
-    held = rows.select(category, F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.sum(category).alias("hits"))
+    held = rows.select(category, F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.sum(category).alias("hits"))
     surprise = F.try_divide(F.pow(F.col("hits") - F.col("n") * share, F.lit(2)), F.col("n") * (share * (1 - share)))
     best = held.orderBy(F.desc(surprise), "word").limit(TELLING_TERMS).collect()
     return CountVectorizerModel.from_vocabulary([r["word"] for r in best], inputCol="words", outputCol="telling")
 
 
 def _joined(rows: DataFrame, terms: CountVectorizerModel, earlier: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=["telling", *earlier], outputCol="features").transform(terms.transform(rows))
+    """Features: the share of each telling term among the text's words, in percent, and earlier probabilities."""
+    percent = F.transform(vector_to_array("telling"), lambda n: 100 * n / F.greatest(F.size("words"), F.lit(1)))
+    rated = terms.transform(rows).withColumn("telling", array_to_vector(percent))
+    return VectorAssembler(inputCols=["telling", *earlier], outputCol="features").transform(rated)
 
 
 def _fit(rows: DataFrame, category: str, earlier: list[str]) -> Link:
     terms = _telling(rows, category)
     weighed = _joined(rows, terms, earlier).select("features", category, F.when(F.col(category) == 1, POSITIVE_WEIGHT).otherwise(1.0).alias("weight"))
-    learner = LogisticRegression(labelCol=category, weightCol="weight", maxIter=30, regParam=0.01, elasticNetParam=1.0, standardization=False)
+    learner = LogisticRegression(labelCol=category, weightCol="weight", maxIter=30, regParam=0.003, elasticNetParam=1.0, standardization=False)
     return Link(category, terms, learner.fit(pinned(weighed)))
 
 
