@@ -8,7 +8,6 @@ NULL handling follows SQL three-valued logic unless a rule says otherwise.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -149,7 +148,7 @@ def attribute_channel(
     return first_match(rules, "Organic / No Tracking")
 
 
-_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def coerce_number(c: str | Column) -> Column:
@@ -186,7 +185,7 @@ def collapse_school(
 def grade_ordinal(c: str | Column) -> Column:
     """'K' is 0, integer text its value, anything else NULL."""
     c = col(c)
-    return F.when(c == "K", F.lit(0)).when(c.rlike(r"^[0-9]{1,9}$"), c.try_cast("int"))
+    return F.when(c == "K", F.lit(0)).when(c.rlike(r"^[0-9]{1,9}\z"), c.try_cast("int"))
 
 
 def in_band(c: str | Column, low: int, high: int) -> Column:
@@ -228,7 +227,3 @@ def safe_log(c: str | Column) -> Column:
     """Natural log of a positive value; NULL for NULL, zero or negative."""
     c = col(c)
     return F.when(c > 0, F.log(c))
-
-
-def any_of(conditions: Sequence[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conditions)

@@ -83,25 +83,27 @@ def enrich_dimensions(spark: SparkSession, root: str) -> DataFrame:
     return K.enrich_dimensions(t.students, t.contacts, t.applications, t.offers, t.schools, t.manual_lists)
 
 
-def _channel_rows(t: T.Tables) -> DataFrame:
+def channel_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort rows with their dimensions and marketing channel, before any date filter."""
+    t = _t(spark, root)
     rows = K.cohort_rows(t.students, t.contacts, t.applications, t.offers)
     return K.with_channel(K.join_dimensions(rows, t.schools, t.manual_lists, t.contacts))
 
 
 def attribute_channel(spark: SparkSession, root: str) -> DataFrame:
-    return _channel_rows(_t(spark, root)).select(
+    return channel_rows(spark, root).select(
         "student_id", "esd_id", "application_id", "recruiter_full_name", "utm_source_bucketing"
     )
 
 
 def asof_cohort_filter(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return K.asof_filter(_channel_rows(_t(spark, root)), as_of).select(
+    return K.asof_filter(channel_rows(spark, root), as_of).select(
         "student_id", "esd_id", "application_id", "first_offer_date", "utm_source_bucketing"
     )
 
 
 def exclude_segment(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    rows = K.asof_filter(_channel_rows(_t(spark, root)), as_of)
+    rows = K.asof_filter(channel_rows(spark, root), as_of)
     return K.exclude_segment(rows).select(
         "student_id", "esd_id", "application_id", "first_offer_date", "accepted_school"
     )
@@ -402,9 +404,11 @@ def fit_penalised_stumps(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
 def tune_boosting_cv(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Repeated 10 x 10 cross-validation of the production set and four one-group variations."""
     train = P.training_split(_t(spark, root), as_of).filter(F.col("split") == "train")
-    feats = X.select_features(train).withColumn("__rid", F.monotonically_increasing_id())
+    feats = X.select_features(train)
     feats = feats.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else feats.persist()
-    folds = S.repeated_folds(feats, 10, 10, 0)
+    # The row id only tells equal rows apart; folds depend on the values.
+    feats = feats.withColumn("__rid", F.monotonically_increasing_id())
+    folds = S.repeated_folds(feats, 10, 10, 0, hash_columns=[c for c in feats.columns if c != "__rid"])
     return TU.tune(folds, B.BoostingParams.production())
 
 
@@ -496,7 +500,8 @@ def training_snapshot_csv(spark: SparkSession, root: str, as_of: dt.date = AS_OF
 def read_basetable_csv(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     path = _snapshot_path(spark, as_of)
     sinks.write_csv_snapshot(TR.enrich_training_cohort(_t(spark, root), as_of), path)
-    rows, _rejected = sinks.read_csv_table(spark, path, ENRICHED_TRAINING_SCHEMA)
+    rows, rejected = sinks.read_csv_table(spark, path, ENRICHED_TRAINING_SCHEMA)
+    rejected.write.mode("overwrite").json(f"{path}_rejected")
     return rows
 
 

@@ -74,7 +74,7 @@ def best_split(g, h, n, offsets, categorical, feats, p: BoostingParams):
         if categorical[fi]:
             present = [k for k in range(hi - lo - 1) if nf[k] > 0]
             present.sort(key=lambda k: (gf[k] / (hf[k] + p.cat_smooth), k))
-            options = [present[: p.max_cat_threshold], present[::-1][: p.max_cat_threshold]]
+            options = [present, present[::-1]]
             for order in options:
                 if not order:
                     continue

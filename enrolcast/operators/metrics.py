@@ -116,11 +116,11 @@ def _auc_from_counts(counts: DataFrame, key: str, buckets: int = 1) -> DataFrame
     return ranked.agg(
         F.sum("pos").cast("long").alias("positives"),
         F.sum("neg").cast("long").alias("negatives"),
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("__wins"),
+        F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("__wins"),
     ).select(
         "positives",
         "negatives",
-        F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("__wins") / (F.col("positives") * F.col("negatives"))).alias("auc"),
+        F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("__wins") / F.col("positives") / F.col("negatives")).alias("auc"),
     )
 
 

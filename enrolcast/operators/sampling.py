@@ -30,20 +30,25 @@ def unit_hash(h: Column) -> Column:
     return (h.bitwiseAND(F.lit(_MASK53))).cast("double") / F.lit(float(1 << 53))
 
 
-def holdout_split(df: DataFrame, test_fraction: float = 0.25, seed: int = 0, accuracy: int = 10_000) -> DataFrame:
+# Buckets of row hashes whose exact counts place the cut between test and train.
+SPLIT_BUCKETS = 1 << 16
+
+
+def holdout_split(df: DataFrame, test_fraction: float = 0.25, seed: int = 0) -> DataFrame:
     """Add ``split`` = 'test' for the lowest ``test_fraction`` of row hashes, else 'train'.
 
-    The cut is the approximate quantile of the hash (rank error at most
-    n / accuracy), so the test share is within that error of the fraction.
+    Rows are counted exactly in 65,536 buckets of their hash and the cut is the
+    bucket edge nearest to the fraction, so it does not depend on partitioning.
     """
-    u = unit_hash(row_hash(df, seed))
-    with_u = df.withColumn("__u", u)
-    cut = with_u.agg(F.percentile_approx("__u", test_fraction, accuracy).alias("c")).first()["c"]
-    if cut is None:
-        return with_u.withColumn("split", F.lit("train")).drop("__u")
-    return with_u.withColumn(
-        "split", F.when(F.col("__u") <= F.lit(cut), F.lit("test")).otherwise(F.lit("train"))
-    ).drop("__u")
+    bucket = F.floor(unit_hash(row_hash(df, seed)) * SPLIT_BUCKETS)
+    counts = sorted((r["b"], r["count"]) for r in df.groupBy(bucket.alias("b")).count().collect())
+    wanted = test_fraction * sum(n for _, n in counts)
+    below, cut = 0, -1
+    for b, n in counts:
+        if abs(below + n - wanted) > abs(below - wanted):
+            break
+        below, cut = below + n, b
+    return df.withColumn("split", F.when(bucket <= cut, F.lit("test")).otherwise(F.lit("train")))
 
 
 def _bucket_count(n: int) -> int:
@@ -88,8 +93,10 @@ def stratified_folds(df: DataFrame, k: int = 5, seed: int = 0, label: str = "yie
     return balanced_folds(df, k, seed, strata=[label])
 
 
-def repeated_folds(df: DataFrame, k: int = 10, repeats: int = 10, seed: int = 0) -> DataFrame:
+def repeated_folds(
+    df: DataFrame, k: int = 10, repeats: int = 10, seed: int = 0, hash_columns: Sequence[str] | None = None
+) -> DataFrame:
     """One row per (input row, repeat) with an unstratified balanced fold per repeat."""
     cols = df.columns
     exploded = df.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
-    return balanced_folds(exploded, k, seed, group_cols=["repeat"], hash_columns=cols)
+    return balanced_folds(exploded, k, seed, group_cols=["repeat"], hash_columns=hash_columns or cols)

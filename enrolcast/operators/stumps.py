@@ -77,7 +77,6 @@ class BoostingParams:
     max_bins: int = 255
     min_sum_hessian: float = 1e-3
     cat_smooth: float = 10.0
-    max_cat_threshold: int = 32
 
     @classmethod
     def production(cls) -> "BoostingParams":
@@ -181,7 +180,7 @@ def _best_split(hist: dict, spec: BinSpec, features: Sequence[str], totals, p: B
                 gl = hl = 0.0
                 nl = 0
                 left: list[str] = []
-                for key, (g, h, n) in order[: p.max_cat_threshold]:
+                for key, (g, h, n) in order:
                     gl, hl, nl = gl + g, hl + h, nl + n
                     left.append(key)
                     gr, hr, nr = G - gl, H - hl, N - nl

@@ -167,5 +167,5 @@ def run_forecast(
         return out
     if output_dir is None:
         raise ValueError("output_dir is required unless dry_run is set")
-    sinks.write_partition(out, output_dir, "ds")
-    return sinks.read_partition(t.spark, output_dir, "ds", run_date).select(*OUTPUT_COLUMNS)
+    history = sinks.merge_into_history(out, output_dir, [run_date])
+    return history.where(F.col("ds") == F.lit(run_date)).select(*OUTPUT_COLUMNS)

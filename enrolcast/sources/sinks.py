@@ -1,43 +1,56 @@
 """Dated outputs: partitioned prediction writes, history merges and CSV snapshots.
 
-Partition replacement uses Spark's dynamic partition overwrite: only the
-partitions present in the new rows are replaced, and new files are staged by
-the commit protocol, so a stopped job leaves no partial partition and the
-previous history stays readable until the commit.
+A dated table is a folder of runs and a list of commits that says which run
+holds each date.  Readers follow the list, so a date changes all at once.
 """
 
 from __future__ import annotations
 
+import json
+import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+_COMMITS = "day string, run string, layout string"
 
 # Marker a quoted empty field reads as, so that it stays an empty string and not NULL.
 _EMPTY = "\u0000empty\u0000"
 
 
-def write_partition(df: DataFrame, path: str, partition_col: str = "ds") -> None:
-    """Write rows partitioned by ``partition_col``, replacing only the partitions they carry."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+def write_dates(df: DataFrame, path: str, dates: Iterable, partition_col: str = "ds") -> None:
+    """Make ``df`` the rows of the given dates; other dates stay as they are.
+
+    Rows go to a folder of their own first.  The dates change hands when one
+    small file is added to the list of commits, so a stopped job leaves the
+    old rows readable, and a date without rows in ``df`` becomes empty.
+    """
+    run = f"{time.time_ns()}-{uuid.uuid4().hex}"
+    df.write.partitionBy(partition_col).parquet(f"{path}/data/run={run}")
+    commits = df.sparkSession.createDataFrame([(str(day), run, df.schema.json()) for day in dates], _COMMITS)
+    commits.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
-def read_partition(spark: SparkSession, path: str, partition_col: str, value) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col(partition_col) == F.lit(value))
+def read_dates(spark: SparkSession, path: str, partition_col: str = "ds") -> DataFrame:
+    """Rows of every committed date, from its latest commit."""
+    commits = spark.read.schema(_COMMITS).parquet(f"{path}/commits")
+    # A row for each date of the history.
+    latest = commits.groupBy("day").agg(F.max("run").alias("run"))
+    schema = StructType.fromJson(json.loads(commits.agg(F.max_by("layout", "run")).first()[0]))
+    rows = spark.read.schema(StructType([*schema.fields, StructField("run", StringType())])).parquet(f"{path}/data")
+    live = (rows["run"] == latest["run"]) & (rows[partition_col].cast("string") == latest["day"])
+    return rows.join(F.broadcast(latest), live, "left_semi").select(*schema.names)
 
 
-def merge_into_history(run: DataFrame, history_path: str, partition_col: str = "ds") -> DataFrame:
-    """Replace the run's dates in the history; other dates are untouched. Idempotent."""
-    write_partition(run, history_path, partition_col)
-    return run.sparkSession.read.parquet(history_path)
+def merge_into_history(run: DataFrame, history_path: str, dates: Iterable, partition_col: str = "ds") -> DataFrame:
+    """Replace the given dates in the history by the run's rows; other dates are untouched. Idempotent."""
+    write_dates(run, history_path, dates, partition_col)
+    return read_dates(run.sparkSession, history_path, partition_col)
 
 
 def shared_folder(spark: SparkSession, *parts: str) -> str:
@@ -67,13 +80,13 @@ def write_csv_snapshot(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("quoteAll", False)
         .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
-def read_csv_table(
-    spark: SparkSession, path: str, schema: StructType, rejects: str | None = None
-) -> tuple[DataFrame, DataFrame]:
+def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """Read a CSV folder with a header under a declared schema.
 
     Returns (rows, rejected): a line whose field does not parse as its

@@ -67,19 +67,26 @@ def test_best_epoch_is_earliest_maximum(flags_frame):
 def test_partition_overwrite_replaces_only_its_date(spark):
     path = sinks.fresh_folder(spark, "test_history")
     base = spark.createDataFrame([("a", 0.1, dt.date(2024, 4, 9)), ("a", 0.2, dt.date(2024, 4, 10))], "k string, p double, ds date")
-    sinks.write_partition(base, path)
+    both = [dt.date(2024, 4, 9), dt.date(2024, 4, 10)]
+    assert sinks.merge_into_history(base.limit(0), path, both).collect() == []
+    sinks.write_dates(base, path, both)
     rerun = spark.createDataFrame([("a", 0.9, dt.date(2024, 4, 10)), ("b", 0.8, dt.date(2024, 4, 10))], "k string, p double, ds date")
-    sinks.merge_into_history(rerun, path)
-    merged = sinks.merge_into_history(rerun, path)
+    sinks.merge_into_history(rerun, path, both[1:])
+    merged = sinks.merge_into_history(rerun, path, both[1:])
     got = sorted((r["k"], r["p"], r["ds"]) for r in merged.collect())
     assert got == [("a", 0.1, dt.date(2024, 4, 9)), ("a", 0.9, dt.date(2024, 4, 10)), ("b", 0.8, dt.date(2024, 4, 10))]
+    # A run that stops before its commit changes nothing; an empty rerun clears its date.
+    sinks.write_dates(base, path, [])
+    assert sorted((r["k"], r["p"], r["ds"]) for r in sinks.read_dates(spark, path).collect()) == got
+    left = sinks.merge_into_history(base.limit(0), path, both[1:]).collect()
+    assert [(r["k"], r["ds"]) for r in left] == [("a", both[0])]
 
 
 def test_csv_round_trip_and_rejects(spark, tmp_path):
     path = sinks.fresh_folder(spark, "test_csv")
     schema = "g string, n int, d date, x double, t string"
     # Text with a comma, a quote, a line break and an empty string, made up for the test.
-    rows = [("K", 1, dt.date(2023, 4, 11), 0.1 + 0.2, 'a, "quoted"\nline'), (None, None, None, None, ""), ("5", 3, dt.date(2024, 1, 1), -1e-300, None)]
+    rows = [("K", 1, dt.date(2023, 4, 11), 0.1 + 0.2, 'a, "quoted"\nline'), (None, None, None, None, ""), ("5", 3, dt.date(2024, 1, 1), -1e-300, None), (" lead", 4, None, 1.0, "\ttrail ")]
     df = spark.createDataFrame(rows, schema)
     sinks.write_csv_snapshot(df, path)
     back, rejected = sinks.read_csv_table(spark, path, df.schema)
