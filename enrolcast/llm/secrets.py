@@ -76,6 +76,7 @@ def fit_filter(findings: DataFrame, labels: DataFrame) -> PipelineModel:
     ``labels`` has doc_id, place and secret (0 or 1).  Learns from 20,000
     labelled findings at most.
     """
+    # Findings are few beside the texts, so this join stays small.
     labelled = findings.join(labels, ["doc_id", "place"]).orderBy(F.xxhash64("doc_id", "place")).limit(MAX_LABELLED)
     names = FeatureHasher(inputCols=_NAMES, outputCol="names", numFeatures=512)
     features = VectorAssembler(inputCols=[*_NUMBERS, "names"], outputCol="features")

@@ -75,14 +75,17 @@ def _scored(rows: DataFrame, link: Link, earlier: list[str]) -> DataFrame:
     )
 
 
-def fit_chain(labelled: DataFrame, categories: tuple[str, ...] = CATEGORIES) -> list[Link]:
-    """Fit one linear model for each category, in order (columns doc_id, text and a 0/1 column each).
+def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATEGORIES) -> list[Link]:
+    """Fit one linear model for each category, in order (``labels``: doc_id and a 0/1 column each).
 
     While fitting, a later model sees the earlier probabilities as they look
     on new documents: from models that did not learn from the same fold.
     Rows with a NULL label are left out.  Learns from 20,000 documents at most.
     """
-    rows = labelled.dropna(subset=list(categories)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
+    labelled = labels.dropna(subset=["doc_id", *categories]).select("doc_id", *categories)
+    sample = pinned(labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
+    # At most 20,000 rows of numbers.
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     rows = pinned(_with_words(rows.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)))))
     chain, earlier = [], []
     for k, category in enumerate(categories):
@@ -112,5 +115,5 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity verdict on every row of ``documents``, learnt from ``labels``."""
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
     marks = labels.select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
-    chain = fit_chain(docs.select("doc_id", "text").join(marks, "doc_id"))
+    chain = fit_chain(docs, marks)
     return scored(docs, chain).withColumn("toxic", F.col("p_toxic") >= THRESHOLD)

@@ -97,8 +97,8 @@ def test_toxicity_on_held_out_texts(make_docs, odd_rows):
         return prose(k, 60) + (" grumblefink snorkwit" if k % 4 == 0 else "") + (" zzz" if k % 5 == 0 else "")
 
     docs = make_docs([(k, text(k), "en", "a") for k in range(400)])
-    labelled = docs.withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int")).withColumn("junk", (F.col("doc_id") % 5 == 0).cast("int"))
-    chain = toxicity.fit_chain(labelled.where("doc_id < 300"))
+    labels = docs.where("doc_id < 300").withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int")).withColumn("junk", (F.col("doc_id") % 5 == 0).cast("int"))
+    chain = toxicity.fit_chain(docs, labels)
     found = {r["doc_id"] for r in toxicity.scored(docs.where("doc_id >= 300"), chain).where("p_toxic >= 0.5").collect()}
     assert found == {k for k in range(300, 400) if k % 4 == 0}
     odd = toxicity.scored(make_docs(odd_rows), chain).collect()
