@@ -195,18 +195,21 @@ def manual_checkin_override(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def event_flags_stream(spark: SparkSession, root: str) -> DataFrame:
-    return ST.event_flags_stream(spark, root, sinks.fresh_folder(spark, "streams", "event_flags"))
+def _stream_folder(spark: SparkSession, folder: str | None) -> str:
+    """Where a stream keeps its table and progress; a run with the same folder goes on where the last one stopped."""
+    return folder or sinks.fresh_folder(spark, "streams")
 
 
-def days_active_stream(spark: SparkSession, root: str) -> DataFrame:
-    return ST.days_active_stream(spark, root, sinks.fresh_folder(spark, "streams", "days_active"))
+def event_flags_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return ST.event_flags_stream(spark, root, _stream_folder(spark, folder))
 
 
-def retention_label_stream(spark: SparkSession, root: str) -> DataFrame:
-    return ST.retention_label_stream(
-        spark, root, sinks.fresh_folder(spark, "streams", "retention"), _t(spark, root).enrolment
-    )
+def days_active_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return ST.days_active_stream(spark, root, _stream_folder(spark, folder))
+
+
+def retention_label_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return ST.retention_label_stream(spark, root, _stream_folder(spark, folder), _t(spark, root).enrolment)
 
 
 # ------------------------------------------------------------------ plans
@@ -345,31 +348,22 @@ def select_features(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> D
 
 def index_categories(spark: SparkSession, root: str, as_of: dt.date = AS_OF, run_date: dt.date = RUN_DATE) -> DataFrame:
     t = _t(spark, root)
-    train = X.select_features(TR.enrich_training_cohort(t, as_of))
-    schools, grades = X.fit_vocabulary(train, "school"), X.fit_vocabulary(train, "scholar_grade")
-    score = SC.enrich_open_offers(t, run_date)
-    return score.select(
-        "round_app_id",
-        "school",
-        X.index_column("school", schools).alias("school_index"),
-        "scholar_grade",
-        X.index_column("scholar_grade", grades).alias("grade_index"),
-    )
+    train = B.pin(X.select_features(TR.enrich_training_cohort(t, as_of)), reliable=True)
+    score = SC.enrich_open_offers(t, run_date).select("round_app_id", "school", "scholar_grade")
+    score = X.with_level(score, "school", X.fit_vocabulary(train, "school"), "school_index")
+    score = X.with_level(score, "scholar_grade", X.fit_vocabulary(train, "scholar_grade"), "grade_index")
+    return score.select("round_app_id", "school", "school_index", "scholar_grade", "grade_index")
 
 
-def _one_hot(df: DataFrame):
-    schools = X.fit_vocabulary(df, "school")
-    channels = X.fit_vocabulary(df, "utm_source_bucketing")
-    return (
-        X.one_hot_column("school", schools).alias("school_onehot"),
-        X.one_hot_column("utm_source_bucketing", channels).alias("channel_onehot"),
-    )
+def _experiment_one_hot(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    """The experiment table with one-hot schools and channels."""
+    exp = B.pin(TR.experiment_table(_t(spark, root), as_of), reliable=True)
+    out = X.with_one_hot(exp, "school", X.fit_vocabulary(exp, "school"), "school_onehot")
+    return X.with_one_hot(out, "utm_source_bucketing", X.fit_vocabulary(exp, "utm_source_bucketing"), "channel_onehot")
 
 
 def one_hot_encode(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    exp = TR.experiment_table(_t(spark, root), as_of).persist()
-    school, channel = _one_hot(exp)
-    return exp.select("id", school, channel)
+    return _experiment_one_hot(spark, root, as_of).select("id", "school_onehot", "channel_onehot")
 
 
 def assemble_features(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -377,16 +371,18 @@ def assemble_features(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
 
 
 def holdout_split(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return P.training_split(_t(spark, root), as_of).select("id", "yield", "split")
+    cohort = B.pin(TR.enrich_training_cohort(_t(spark, root), as_of), reliable=True)
+    return S.holdout_split(cohort).select("id", "yield", "split")
 
 
 def stratified_folds(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    exp = TR.experiment_table(_t(spark, root), as_of)
+    exp = B.pin(TR.experiment_table(_t(spark, root), as_of), reliable=True)
     return S.stratified_folds(exp, 5, 0).select("id", "yield", "fold")
 
 
 def repeated_folds(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    train = P.training_split(_t(spark, root), as_of).filter(F.col("split") == "train").drop("split")
+    cohort = B.pin(TR.enrich_training_cohort(_t(spark, root), as_of), reliable=True)
+    train = S.holdout_split(cohort).filter(F.col("split") == "train").drop("split")
     return S.repeated_folds(train, 10, 10, 0).select("id", "repeat", "fold")
 
 
@@ -517,13 +513,12 @@ def fit_bayesian_linear(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
 
 
 def fit_logistic(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    exp = TR.experiment_table(_t(spark, root), as_of).persist()
-    school, channel = _one_hot(exp)
+    exp = _experiment_one_hot(spark, root, as_of)
     base = [*C.BEHAVIOUR_FLAGS, "scholar_grade", "commute_time"]
     rows = exp.withColumn(
         "__x",
         array_to_vector(
-            F.concat(F.array(*[F.col(c).cast("double") for c in base]), channel.cast("array<double>"), school.cast("array<double>"))
+            F.concat(F.array(*[F.col(c).cast("double") for c in base]), *[F.col(c).cast("array<double>") for c in ("channel_onehot", "school_onehot")])
         ),
     )
     return MD.logistic_probabilities(rows, "__x")
@@ -531,14 +526,15 @@ def fit_logistic(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Data
 
 def fit_mlp(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Both network layouts, trained on 80% of the experiment table and scored on the rest."""
-    exp = S.holdout_split(TR.experiment_table(_t(spark, root), as_of), 0.20, 42).persist()
+    exp = S.holdout_split(B.pin(TR.experiment_table(_t(spark, root), as_of), reliable=True), 0.20, 42)
     train, test = exp.filter(F.col("split") == "train"), exp.filter(F.col("split") == "test")
     schools = X.fit_vocabulary(train, "school")
     wide_cols = ["accepted_first_rank", "had_enrolled_sib", "scholar_grade", "commute_time"]
     x = array_to_vector(
-        F.concat(F.array(*[F.col(c).cast("double") for c in wide_cols]), X.one_hot_column("school", schools).cast("array<double>"))
+        F.concat(F.array(*[F.col(c).cast("double") for c in wide_cols]), F.col("school_onehot").cast("array<double>"))
     )
-    wide = MD.mlp_probabilities(train.withColumn("__x", x), test.withColumn("__x", x), "__x", [64, 128, 128, 128])
+    inputs = [X.with_one_hot(part, "school", schools, "school_onehot").withColumn("__x", x) for part in (train, test)]
+    wide = MD.mlp_probabilities(*inputs, "__x", [64, 128, 128, 128])
     wide = wide.select(F.lit("wide").alias("layout"), "id", "yield", "probability")
     net, _, _ = MD.train_flag_network(MD.flag_patterns(train), seed=42)
     flags = test.select(F.lit("flags").alias("layout"), "id", "yield", net.column(C.BEHAVIOUR_FLAGS).alias("probability"))

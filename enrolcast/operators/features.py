@@ -7,13 +7,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, LongType, StructField, StructType
 
 from enrolcast import config as C
 from enrolcast.functions import rules as R
-
-# A vocabulary is brought to the Spark driver only when it is at most this large.
-MAX_VOCABULARY = 10_000
+from enrolcast.operators.joins import left_join_nullable
 
 
 def grade_features(df: DataFrame, grade_col: str = "grade", es=(0, 4), ms=(5, 5)) -> DataFrame:
@@ -62,24 +60,25 @@ def select_features(df: DataFrame, key: str = "id", target: str | None = C.TARGE
     return df.select(*cols)
 
 
-def fit_vocabulary(df: DataFrame, column: str, max_size: int = MAX_VOCABULARY) -> list[str]:
-    """Distinct non-NULL values sorted by code point; refuses unbounded vocabularies."""
-    values = df.select(column).filter(F.col(column).isNotNull()).distinct().limit(max_size + 1).collect()
-    if len(values) > max_size:
-        raise ValueError(f"vocabulary of {column!r} exceeds {max_size} levels")
-    return sorted(r[0] for r in values)
+def fit_vocabulary(df: DataFrame, column: str) -> DataFrame:
+    """Distinct non-NULL values, numbered in code-point order: a table of ``level`` and ``level_index``."""
+    levels = df.select(F.col(column).alias("level")).where("level is not null").distinct().sort("level")
+    layout = StructType([levels.schema["level"], StructField("level_index", LongType())])
+    return df.sparkSession.createDataFrame(levels.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1])), layout)
 
 
-def index_column(column: str, vocabulary: Sequence[str]) -> Column:
-    """Level of the value in the vocabulary; unseen or NULL values get len(vocabulary)."""
-    pos = F.array_position(F.array(*[F.lit(v) for v in vocabulary]), F.col(column)) if vocabulary else F.lit(0)
-    return F.when(F.coalesce(pos, F.lit(0)) > 0, (pos - 1).cast("int")).otherwise(F.lit(len(vocabulary)))
+def with_level(df: DataFrame, column: str, vocabulary: DataFrame, name: str) -> DataFrame:
+    """Add the number of the value's level; unseen and NULL values get the number of levels."""
+    levels = vocabulary.select(F.col("level").alias("__level"), F.col("level_index").cast("int").alias(name))
+    joined = left_join_nullable(df, levels, [(column, "__level")])
+    return joined.withColumn(name, F.coalesce(name, F.lit(vocabulary.count()).cast("int"))).drop("__level")
 
 
-def one_hot_column(column: str, vocabulary: Sequence[str]) -> Column:
-    """One 0/1 entry per level, none dropped; unseen or NULL values give all zeros."""
-    c = F.col(column)
-    return F.array(*[F.coalesce((c == F.lit(v)).cast("int"), F.lit(0)) for v in vocabulary]) if vocabulary else F.array().cast("array<int>")
+def with_one_hot(df: DataFrame, column: str, vocabulary: DataFrame, name: str) -> DataFrame:
+    """Add one 0/1 entry per level, none dropped; unseen and NULL values give all zeros."""
+    size = vocabulary.count()
+    places = F.sequence(F.lit(0), F.lit(size - 1)) if size else F.array().cast("array<int>")
+    return with_level(df, column, vocabulary, name).withColumn(name, F.transform(places, lambda i: (i == F.col(name)).cast("int")))
 
 
 def assemble_flags(df: DataFrame, flags: Sequence[str] = C.BEHAVIOUR_FLAGS, key: str = "id", label: str = C.TARGET) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from enrolcast.functions import rules as R
+from enrolcast.operators.stumps import pin
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -124,8 +125,8 @@ def _auc_from_counts(counts: DataFrame, key: str, buckets: int = 1) -> DataFrame
     )
 
 
-# Distinct scores per ordered-window range of the exact AUC.
-SCORES_PER_RANGE = 1_000_000
+# Ranges of scores that the exact AUC orders side by side.
+SCORE_RANGES = 64
 
 
 def roc_auc(df: DataFrame, score: str = "probability", label: str = "yield") -> DataFrame:
@@ -137,8 +138,7 @@ def roc_auc(df: DataFrame, score: str = "probability", label: str = "yield") ->
     counts = df.groupBy(F.col(score).alias("s")).agg(
         F.sum((F.col(label) == 1).cast("long")).alias("pos"), F.sum((F.col(label) == 0).cast("long")).alias("neg")
     )
-    distinct = counts.count()
-    return _auc_from_counts(counts, "s", buckets=max(1, -(-distinct // SCORES_PER_RANGE)))
+    return _auc_from_counts(pin(counts, reliable=True), "s", SCORE_RANGES)
 
 
 def approx_roc_auc_binned(df: DataFrame, score: str = "probability", label: str = "yield", bins: int = 100_000) -> DataFrame:

@@ -5,18 +5,19 @@ repartitioning give the same result and identical rows land together.
 Exact fold balance needs a rank, and a rank within one label would put half
 the data in one task; instead each row gets a hash bucket, rows are ranked
 within (label, bucket), and bucket offsets come from a small table of bucket
-counts.  The bucket count grows with the data so every window stays bounded.
+counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per ranking bucket; the number of buckets is derived from the row count.
-ROWS_PER_BUCKET = 1_000_000
+# Parts of each stratum in which rows are ranked side by side.
+RANK_BUCKETS = 4096
 _MASK53 = (1 << 53) - 1
 
 
@@ -51,10 +52,6 @@ def holdout_split(df: DataFrame, test_fraction: float = 0.25, seed: int = 0) ->
     return df.withColumn("split", F.when(bucket <= cut, F.lit("test")).otherwise(F.lit("train")))
 
 
-def _bucket_count(n: int) -> int:
-    return max(1, -(-n // ROWS_PER_BUCKET))
-
-
 def balanced_folds(
     df: DataFrame,
     k: int,
@@ -69,24 +66,18 @@ def balanced_folds(
     """
     hash_columns = list(hash_columns or [c for c in df.columns if c not in group_cols])
     salt = [F.col(c) for c in group_cols]
-    h = row_hash(df, seed, *salt, columns=hash_columns)
-    n = df.count()
-    buckets = _bucket_count(n)
-    keys = [*group_cols, *strata]
-    rows = df.withColumns({"__h": h, "__b": F.pmod(h, F.lit(buckets))})
-    # Rank within (stratum, bucket); ties between identical rows are interchangeable.
-    w = Window.partitionBy(*keys, "__b").orderBy("__h", *hash_columns)
-    rows = rows.withColumn("__r", F.row_number().over(w) - 1)
-    counts = rows.groupBy(*keys, "__b").agg(F.count(F.lit(1)).alias("__n"))
+    # Two hashes order the rows, so that no other column has to be sorted or moved for it.
+    h, tie = (row_hash(df, n, *salt, columns=hash_columns) for n in (seed, seed + 1))
+    keys = [*group_cols, *strata, "__b"]
+    rows = df.withColumns({"__h": h, "__tie": tie, "__b": F.pmod(h, F.lit(RANK_BUCKETS))})
+    rows = rows.withColumn("__r", F.row_number().over(Window.partitionBy(*keys).orderBy("__h", "__tie")) - 1)
     # Offsets over the small table of (stratum, bucket) counts.
-    wo = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("__o", F.coalesce(F.sum("__n").over(wo), F.lit(0))).drop("__n")
-    if len(keys) + buckets < 10_000:
-        offsets = F.broadcast(offsets)
-    rows = rows.join(offsets, [*keys, "__b"], "inner")
-    return rows.withColumn("fold", F.pmod(F.col("__o") + F.col("__r"), F.lit(k)).cast("int")).drop(
-        "__h", "__b", "__r", "__o"
-    )
+    before = Window.partitionBy(*keys[:-1]).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(*[F.col(k).alias(f"__of_{k}") for k in keys], *[F.col(k) for k in keys]).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select(*[f"__of_{k}" for k in keys], F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__o"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__of_{k}")) for k in keys])
+    fold = F.pmod(F.col("__o") + F.col("__r"), F.lit(k)).cast("int")
+    return rows.join(offsets, same).select(*df.columns, fold.alias("fold"))
 
 
 def stratified_folds(df: DataFrame, k: int = 5, seed: int = 0, label: str = "yield") -> DataFrame:

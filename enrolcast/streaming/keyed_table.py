@@ -75,7 +75,8 @@ class KeyedTable:
         """Replace the rows of updated keys and add new keys, as version ``batch_id``."""
         previous = [v for v in self.committed_versions() if v < batch_id]
         current = self._manifest(previous[-1])["buckets"] if previous else {}
-        tagged = updates.withColumn(BUCKET, self._bucket())
+        # The batch is read twice: for the buckets it touches and for its rows.
+        tagged = updates.withColumn(BUCKET, self._bucket()).persist()
         touched = sorted(r[0] for r in tagged.select(BUCKET).distinct().collect())
         merged = tagged
         old_paths = [f"{self.path}/{current[str(b)]}" for b in touched if str(b) in current]
@@ -86,6 +87,7 @@ class KeyedTable:
         version = self._version_path(batch_id)
         if touched:
             merged.write.mode("overwrite").partitionBy(BUCKET).parquet(version)
+        tagged.unpersist()
         buckets = dict(current)
         for b in touched:
             buckets[str(b)] = f"v{batch_id:012d}/{BUCKET}={b}"

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from enrolcast import jobs
+from enrolcast.operators import features as X
 
 
 def test_drift_shares_sum_to_one(spark, data_dir):
@@ -36,3 +37,21 @@ def test_one_hot_arrays_have_one_hot_entry(spark, data_dir):
     widths = {len(r["school_onehot"]) for r in rows}
     assert len(widths) == 1
     assert all(sum(r["school_onehot"]) == 1 and sum(r["channel_onehot"]) == 1 for r in rows)
+
+
+def test_vocabulary_has_no_size_limit(spark):
+    rows = spark.range(12_000).select(F.format_string("v%05d", "id").alias("v"))
+    levels = X.fit_vocabulary(rows.union(rows), "v")
+    asked = spark.createDataFrame([("v00000",), ("v11999",), ("other",), (None,)], "v string")
+    got = {r["v"]: r["n"] for r in X.with_level(asked, "v", levels, "n").collect()}
+    assert got == {"v00000": 0, "v11999": 11_999, "other": 12_000, None: 12_000}
+    hot = {r["v"]: r["n"] for r in X.with_one_hot(asked, "v", levels, "n").collect()}
+    assert {v: len(a) for v, a in hot.items()} == dict.fromkeys(got, 12_000)
+    assert hot["v11999"][-1] == 1 and [sum(hot[v]) for v in got] == [1, 1, 0, 0]
+
+
+def test_empty_vocabulary(spark):
+    none = spark.createDataFrame([(None,)], "v string")
+    levels = X.fit_vocabulary(none, "v")
+    assert X.with_level(none, "v", levels, "n").first()["n"] == 0
+    assert X.with_one_hot(none, "v", levels, "n").first()["n"] == []

@@ -14,6 +14,7 @@ from enrolcast import config as C
 from enrolcast.operators import models as MD
 from enrolcast.sources import sinks
 from enrolcast.sources.schemas import RAW_SCHEMAS
+from enrolcast import jobs
 from enrolcast.streaming import jobs as ST
 
 FLAGS = list(C.BEHAVIOUR_FLAGS)
@@ -113,6 +114,17 @@ def test_stream_restart_neither_loses_nor_doubles(spark, tmp_path):
     assert sorted(map(tuple, table.collect())) == [("s1", 4), ("s2", 1)]
 
 
+def test_stream_job_resumes_in_its_folder(spark, tmp_path):
+    src = tmp_path / "src" / "attendance.parquet"
+    src.mkdir(parents=True)
+    folder = sinks.fresh_folder(spark, "test_stream_job")
+    assert jobs.days_active_stream(spark, str(tmp_path / "src"), folder).count() == 0
+    day = dt.date(2023, 9, 4)
+    for part, want in (("b1", [("s1", 2)]), ("b2", [("s1", 4)])):
+        spark.createDataFrame([("s1", day, "P", False, True)] * 2, RAW_SCHEMAS["attendance"]).write.parquet(str(src / part))
+        assert list(map(tuple, jobs.days_active_stream(spark, str(tmp_path / "src"), folder).collect())) == want
+
+
 def test_asof_query_binds_the_date(spark, data_dir):
     import datetime as dt
     from enrolcast.sources.tables import asof_query

@@ -98,3 +98,10 @@ def test_quantiles_rank_error(rows):
     for r in M.approx_quantiles(rows, "p").collect():
         share = sum(v <= r["value"] for v in data) / n
         assert abs(share - r["q"]) <= 0.01 + 1 / n
+
+
+def test_folds_keep_rows_without_a_label(spark):
+    rows = spark.range(100).select("id", F.when(F.col("id") % 2 == 0, 1).alias("yield"))
+    out = S.stratified_folds(rows, 5, 0).collect()
+    assert sorted(r["id"] for r in out) == list(range(100))
+    assert set(Counter((r["yield"], r["fold"]) for r in out).values()) == {10}
