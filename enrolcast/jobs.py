@@ -9,6 +9,7 @@ write under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from enrolcast.operators import sampling as S
 from enrolcast.operators import stumps as B
 from enrolcast.operators import boosting as TU
 from enrolcast.plans import forecast as P
+from enrolcast.plans import reports as RP
 from enrolcast.plans import scoring as SC
 from enrolcast.plans import training as TR
 from enrolcast.sources import sinks
@@ -121,6 +123,14 @@ def days_active(spark: SparkSession, root: str) -> DataFrame:
     return A.days_active(_t(spark, root).attendance)
 
 
+def attendance_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return A.attendance_by_week(_t(spark, root).attendance)
+
+
+def early_yield_signal(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return RP.early_yield_signal(_t(spark, root), as_of)
+
+
 def retention_label(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return A.retention_label(t.attendance, t.enrolment)
@@ -265,6 +275,10 @@ def engagement_yield(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
     return M.rate_by(stacked, ["flag", "value"])
 
 
+def engagement_leakage(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return RP.engagement_leakage(_t(spark, root), as_of)
+
+
 def observed_rate(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     return M.rate_by(TR.enrich_training_cohort(_t(spark, root), as_of), ["school", "scholar_grade"])
 
@@ -314,6 +328,10 @@ def commute_lookup(spark: SparkSession, root: str) -> DataFrame:
     return _student_commutes(_t(spark, root)).select("id", "boro_int", "census_tract_int", "school", "commute_time")
 
 
+def commute_match_audit(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    return RP.commute_match_audit(_t(spark, root), run_date)
+
+
 def log_commute_terms(spark: SparkSession, root: str) -> DataFrame:
     rows = X.log_commute_terms(_student_commutes(_t(spark, root)))
     return rows.select("id", "commute_time", "intercept", "log_commute", "log_commute_square", "log_commute_third")
@@ -434,19 +452,16 @@ def split_importance(spark: SparkSession, root: str) -> DataFrame:
     return B.split_importance(model)
 
 
-def holdout_calibration(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Observed against predicted enrolment rate per probability band on the held-out quarter.
-
-    The production model is fitted on the 'train' rows and scores the 'test'
-    rows of the same cohort; each band reports its rows, mean predicted
-    probability and observed rate, so a band's label can be checked against
-    what happened.
-    """
-    t = _t(spark, root)
-    split = B.pin(P.training_split(t, as_of), reliable=True)
+def _scored_holdout(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    """The held-out quarter of the cohort, scored by the production model fitted on the rest."""
+    split = S.holdout_split(B.pin(TR.enrich_training_cohort(_t(spark, root), as_of), reliable=True))
     model = TU.fit_stumps(X.select_features(split.filter(F.col("split") == "train")))
-    scored = B.with_scores(split.filter(F.col("split") == "test"), B.StumpModel.from_table(model))
-    banded = scored.withColumn("yield_bucket", R.probability_band("probability"))
+    return B.with_scores(split.filter(F.col("split") == "test"), B.StumpModel.from_table(model))
+
+
+def holdout_calibration(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Rows, mean predicted probability and observed rate of the held-out quarter per occurring band."""
+    banded = _scored_holdout(spark, root, as_of).withColumn("yield_bucket", R.probability_band("probability"))
     return banded.groupBy("yield_bucket").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("probability").alias("predicted_rate"),
@@ -454,6 +469,25 @@ def holdout_calibration(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
     )
 
 
+def forecast_calibration(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return RP.calibration(_scored_holdout(spark, root, as_of))
+
+
+def season_outlook(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    return RP.season_outlook(_t(spark, root), run_date)
+
+
+def forecast_series(
+    spark: SparkSession,
+    root: str,
+    run_dates: Sequence[dt.date] = (RUN_DATE - dt.timedelta(14), RUN_DATE - dt.timedelta(7), RUN_DATE),
+    output_dir: str | None = None,
+    resume: bool = False,
+) -> DataFrame:
+    """Weekly forecasts in one dated table; name ``output_dir`` to keep it for later sessions."""
+    return RP.forecast_series(_t(spark, root), run_dates, output_dir or sinks.fresh_folder(spark, "series"), resume)
+
+
 def yield_forecast(
     spark: SparkSession,
     root: str,

@@ -38,6 +38,16 @@ def days_active(attendance: DataFrame, start: dt.date = C.SCHOOL_YEAR_START) ->
     )
 
 
+def attendance_by_week(attendance: DataFrame, start: dt.date = C.SCHOOL_YEAR_START) -> DataFrame:
+    """Counting rows per scholar and school week; week 1 begins on the start date, a Monday."""
+    week = F.floor(F.datediff("date_key", F.lit(start)) / 7).cast("int") + 1
+    return (
+        attendance.filter(counting_row(start))
+        .groupBy("sa_scholar_id", week.alias("school_week"))
+        .agg(F.count(F.lit(1)).alias("present_days"))
+    )
+
+
 def qualifying_enrolment(
     enrolment: DataFrame,
     not_preregistered: str = C.NOT_PREREGISTERED,

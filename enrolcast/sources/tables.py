@@ -58,6 +58,12 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def replaced(self, **tables: DataFrame) -> "Tables":
+        """The same extract with some tables exchanged for the given ones."""
+        other = Tables(self.spark, self.root)
+        other._cache = {**self._cache, **tables}
+        return other
+
 
 def audit_table(df: DataFrame, table_name: str) -> DataFrame:
     """Row, NULL, distinct-value and repeated-row counts for every column.
