@@ -128,6 +128,28 @@ BOOSTING_PARAMS = {
     "seed": 0,
 }
 
+# Second boosting set: eight leaves, with the engagement and channel predictors.
+LEAFWISE_PARAMS = {
+    "num_rounds": 100,
+    "learning_rate": 0.1,
+    "num_leaves": 8,
+    "min_data_in_leaf": 25,
+    "lambda_l1": 9.750895762102681,
+    "lambda_l2": 8.658575746243313,
+    "feature_fraction": 0.8999999999999999,
+    "bagging_fraction": 0.9325400996589253,
+    "bagging_freq": 1,
+    "seed": 0,
+}
+LEAFWISE_PREDICTORS = (
+    *PREDICTORS,
+    "uniform_ordered",
+    "orientation_rsvp",
+    "virtual_event_attended",
+    "in_person_event_attended",
+    "utm_source_bucketing",
+)
+
 # Probability bands, upper-exclusive thresholds from the top (right-closed bands).
 PROBABILITY_BANDS = (
     (0.8, ">80%"),

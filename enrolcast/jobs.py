@@ -27,6 +27,7 @@ from enrolcast.operators import models as MD
 from enrolcast.operators import sampling as S
 from enrolcast.operators import stumps as B
 from enrolcast.operators import boosting as TU
+from enrolcast.operators import trees as TT
 from enrolcast.plans import forecast as P
 from enrolcast.plans import reports as RP
 from enrolcast.plans import scoring as SC
@@ -415,6 +416,13 @@ def fit_penalised_stumps(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
     return P.fit_production_model(_t(spark, root), as_of, B.BoostingParams.production().deterministic()).cache()
 
 
+def fit_leafwise_trees(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    split = S.holdout_split(B.pin(TR.enrich_training_cohort(_t(spark, root), as_of), reliable=True))
+    train = split.where(F.col("split") == "train").drop("split")
+    categorical = [*C.CATEGORICAL_PREDICTORS, "utm_source_bucketing"]
+    return TT.fit_trees(train, B.BoostingParams(**C.LEAFWISE_PARAMS), C.LEAFWISE_PREDICTORS, categorical)
+
+
 def tune_boosting_cv(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Repeated 10 x 10 cross-validation of the production set and four one-group variations."""
     train = P.training_split(_t(spark, root), as_of).filter(F.col("split") == "train")
