@@ -13,11 +13,14 @@ RATES = {
     "repeat_rate": "try_divide(n_repeat_words, n_words)",
     "dup_line_rate": "try_divide(n_dup_lines, n_lines)",
 }
-#: A document is out when a rate lies over the upper quartile by so many spreads between
-#: median and upper quartile, but never for less than the rate's margin: a few repeated
-#: lines or phrases are common in good short texts.
+#: A document is out when a rate lies over the lower quartile by so many spreads between
+#: the lowest twentieth and that quartile, but never for less than the rate's margin: a few
+#: repeated lines or phrases are common in good short texts.  Junk raises neither quantile
+#: until it makes up three quarters of a group.
 SPREADS = 8
 MARGINS = {"symbol_rate": 0.1, "repeat_rate": 0.3, "dup_line_rate": 0.3}
+#: No group accepts more than this, so a source full of junk is still judged.
+CEILINGS = {"symbol_rate": 0.3, "repeat_rate": 0.5, "dup_line_rate": 0.5}
 #: Sketch size: ranks are right within about 0.2 %, and groups of up to about 1,000 rows exact.
 SKETCH_K = 1000
 #: Smaller groups take the thresholds of their language.
@@ -74,8 +77,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def _limit(rate: str) -> Column:
-    middle, upper = (F.kll_sketch_get_quantile_double(rate, F.lit(q)) for q in (0.5, 0.75))
-    return upper + F.greatest(SPREADS * (upper - middle), F.lit(MARGINS[rate]))
+    least, lower = (F.kll_sketch_get_quantile_double(rate, F.lit(q)) for q in (0.05, 0.25))
+    return F.least(lower + F.greatest(SPREADS * (lower - least), F.lit(MARGINS[rate])), F.lit(CEILINGS[rate]))
 
 
 def thresholds(measured: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from enrolcast.llm import contamination, quality, toxicity, url_filter
@@ -38,6 +39,15 @@ def test_quality_thresholds_follow_the_source(make_docs):
     assert dropped == [2000]
 
 
+@pytest.mark.parametrize("percent", [30, 60, 90])
+def test_quality_rules_hold_in_sources_full_of_junk(make_docs, percent):
+    # Junk made up for the test: prose with a run of symbols behind every word.
+    junk = lambda k: " ".join(w + "#|$" for w in prose(k, 80).split())
+    rows = [(k, junk(k) if k % 100 < percent else prose(k, 80), "en", "worst") for k in range(300)]
+    kept = {r["doc_id"] for r in quality.judged(make_docs(rows)).where("kept").collect()}
+    assert kept == {k for k in range(300) if k % 100 >= percent}
+
+
 def test_good_documents_keep_columns_and_clean_rows(make_docs, odd_rows):
     docs = make_docs(odd_rows)
     kept = quality.good_documents(docs)
