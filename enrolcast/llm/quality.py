@@ -128,10 +128,17 @@ def judged(docs: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, columns unchanged.
 
-    Of rows that repeat a doc_id all go when one is rejected, those without an id included.
+    Each row goes or stays by its own text, language and source, also where
+    rows share a doc_id or have none.
     """
-    rejected = judged(docs).where("not kept").select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(F.col("rejected_id")), "left_anti")
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_id"))
+    rejected = judged(docs.withColumn("doc_id", key)).where("not kept")
+    marks = rejected.select(
+        F.col("doc_id.doc_id").alias("bad_id"), F.col("doc_id.text_id").alias("bad_text"), F.col("lang").alias("bad_lang"), F.col("source").alias("bad_source")
+    ).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col("bad_id")) & (F.xxhash64(docs["text"]) == F.col("bad_text"))
+    same &= docs["lang"].eqNullSafe(F.col("bad_lang")) & docs["source"].eqNullSafe(F.col("bad_source"))
+    return docs.join(marks, same, "left_anti")
 
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:

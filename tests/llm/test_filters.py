@@ -56,6 +56,13 @@ def test_good_documents_keep_columns_and_clean_rows(make_docs, odd_rows):
     assert quality.good_documents(docs.limit(0)).count() == 0
 
 
+def test_rejected_rows_take_no_others_along(make_docs):
+    good = [(None, prose(1, 80), "en", "a"), (None, prose(2, 80), "en", "a"), (7, prose(3, 80), "en", "a")]
+    bad = [(None, "too short", "en", "a"), (None, None, "en", "a"), (7, "short as well", "en", "a"), (7, None, None, None)]
+    kept = quality.good_documents(make_docs(good + bad)).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter(row[:2] for row in good)
+
+
 def _brute(docs, items):
     token = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     words = lambda text: token.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
