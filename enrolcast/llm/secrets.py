@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from enrolcast.llm.texts import pinned, words
 
-#: A candidate holds a run of at least 16 such characters, a digit among them.
+#: A candidate is a run of at least 16 such characters, a digit among them.
 RUN = r"[A-Za-z0-9+/_=-]{16,}"
 #: A word of the corpus's dictionary is held by this many texts at least.
 MIN_TEXTS = 20
@@ -31,19 +31,26 @@ _NAMES = ["before_2", "before", "after", "folder"]
 def candidates(docs: DataFrame) -> DataFrame:
     """Possible secrets of whole texts (columns doc_id, path and text), with their neighbouring words.
 
-    ``place`` is the number of the word in its text.  NULL texts have none.
+    ``place`` is the number of the word in its text and ``run`` that of the run
+    in its word, both from 0: a word such as a line of minified JSON can hold
+    many.  NULL texts have none.
     """
     spoken = docs.where(F.col("text").rlike(RUN)).select("doc_id", "path", words(F.col("text")).alias("words"))
-    found = spoken.select("doc_id", "path", "words", F.posexplode("words").alias("place", "word"))
-    value = F.regexp_extract("word", RUN, 0)
+    found = spoken.select("doc_id", "path", "words", F.posexplode("words").alias("place", "word")).where(F.col("word").rlike(RUN))
     near = {"before_2": -2, "before": -1, "after": 1}
-    return found.where(value.rlike("[0-9]")).select(
+    runs = found.select(
         "doc_id",
         F.coalesce(F.regexp_extract("path", r"^(.*)/", 1), F.lit("")).alias("folder"),
         "place",
-        value.alias("value"),
-        *[F.coalesce(F.get("words", F.col("place") + k), F.lit("")).alias(name) for name, k in near.items()],
+        *[_name(F.coalesce(F.get("words", F.col("place") + k), F.lit(""))).alias(name) for name, k in near.items()],
+        F.posexplode(F.regexp_extract_all("word", F.lit(RUN), F.lit(0))).alias("run", "value"),
     )
+    return runs.where(F.col("value").rlike("[0-9]")).select("doc_id", "folder", "place", "run", "value", *near)
+
+
+def _name(word: Column) -> Column:
+    """The word, or its hash when it is long: every run beside it carries a copy."""
+    return F.when(F.length(word) > 64, F.sha2(word, 256)).otherwise(word)
 
 
 def dictionary(docs: DataFrame) -> DataFrame:
@@ -73,11 +80,14 @@ def described(found: DataFrame, known: DataFrame) -> DataFrame:
 def fit_filter(findings: DataFrame, labels: DataFrame) -> PipelineModel:
     """Random forest that tells secrets from false alarms.
 
-    ``labels`` has doc_id, place and secret (0 or 1).  Learns from 20,000
-    labelled findings at most.
+    ``labels`` has doc_id, place, run and secret (0 or 1); without ``run`` they
+    are about the first run of each word.  Learns from 20,000 labelled findings
+    at most.
     """
+    if "run" not in labels.columns:
+        labels = labels.withColumn("run", F.lit(0))
     # Findings are few beside the texts, so this join stays small.
-    labelled = findings.join(labels, ["doc_id", "place"]).orderBy(F.xxhash64("doc_id", "place")).limit(MAX_LABELLED)
+    labelled = findings.join(labels, ["doc_id", "place", "run"]).orderBy(F.xxhash64("doc_id", "place"), "run").limit(MAX_LABELLED)
     names = FeatureHasher(inputCols=_NAMES, outputCol="names", numFeatures=512)
     features = VectorAssembler(inputCols=[*_NUMBERS, "names"], outputCol="features")
     forest = RandomForestClassifier(labelCol="secret", numTrees=30, maxDepth=6, featureSubsetStrategy="onethird", seed=1)
@@ -87,11 +97,11 @@ def fit_filter(findings: DataFrame, labels: DataFrame) -> PipelineModel:
 def secrets(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every candidate of the documents with its probability of being a secret.
 
-    Returns doc_id, place, value, probability and secret.  Without candidates
+    Returns doc_id, place, run, value, probability and secret.  Without candidates
     there are no rows; without labels nothing can be learnt and the fit fails.
     Repeated rows are judged alike, each on its own.
     """
     findings = pinned(described(pinned(candidates(docs)), dictionary(docs)))
     judged = fit_filter(findings, labels).transform(findings)
     p = vector_to_array("probability")[1]
-    return judged.select("doc_id", "place", "value", p.alias("probability"), (p >= 0.5).alias("secret"))
+    return judged.select("doc_id", "place", "run", "value", p.alias("probability"), (p >= 0.5).alias("secret"))

@@ -164,6 +164,19 @@ def test_secrets_on_held_out_findings(spark):
     assert len(out) == 200 and all(r["secret"] == (len(r["value"]) == 40) for r in out)
 
 
+def test_every_run_of_a_word_is_a_candidate(spark):
+    # Invented credentials, made up for the test.
+    minified = '{"user":"someverylongusername","token":"madeup_0123456789abcdef","next":"madeup_fedcba9876543210"}'
+    link = "https://example.org/averyveryverylongpath/page?token=madeup0123456789"
+    docs = spark.createDataFrame([(1, "a/b", f"see {minified} {link}")], "doc_id long, path string, text string")
+    got = {(r["place"], r["run"]): r["value"] for r in secrets.candidates(docs).collect()}
+    assert got == {
+        (1, 1): "madeup_0123456789abcdef",
+        (1, 2): "madeup_fedcba9876543210",
+        (2, 1): "token=madeup0123456789",
+    }
+
+
 def test_pipeline_stages_in_order(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
