@@ -208,13 +208,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents less all but the first of each near-duplicate group, columns unchanged.
+    """One document of each near-duplicate group, the one with the smallest doc_id; columns unchanged.
 
-    Of rows that repeat a doc_id one stays.  Rows with a NULL doc_id all stay.
+    Groups follow the texts alone: unrelated texts that share a doc_id all
+    stay, and copies without a doc_id go like any others.  Texts without words
+    go only when doc_id and text are repeated.
     """
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    kept = docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
-    return kept.where("doc_id is null").union(kept.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    # Written once, so that the number of a row is the same in every later read.
+    rows = pinned(docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_id"), F.monotonically_increasing_id().alias("row")))
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
+    groups = groups.select(F.col("doc_id").alias("row"), F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component"))
+    placed = rows.select("row", "text_id", F.col("doc.doc_id").alias("doc_id")).join(groups, "row")
+    wordless = F.when(F.col("component").isNull(), F.struct("doc_id", "text_id"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id", "row")
+    first = placed.groupBy("component", wordless.alias("wordless")).agg(F.min(order)["row"].alias("row"))
+    return rows.join(first.select("row"), "row", "left_semi").select("doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

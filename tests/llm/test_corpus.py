@@ -50,6 +50,16 @@ def test_near_duplicates_match_brute_force(make_docs, odd_rows):
     assert Counter(r["doc_id"] for r in kept.collect()) == Counter([None, *{root for _, root in _groups(rows).values()}])
 
 
+def test_near_duplicates_go_by_text_not_id(make_docs):
+    one, two, three = (prose(k, 80) for k in (1, 2, 3))
+    rows = [(7, one), (7, two), (None, three), (None, three), (None, three + " more"), (9, two), (None, one), (8, ""), (8, ""), (10, "")]
+    docs = make_docs([(*row, "en", "a") for row in rows]).repartition(5)
+    kept = near_duplicates.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    got = Counter((r["doc_id"], r["text"].removesuffix(" more")) for r in kept.collect())
+    assert got == Counter([(7, one), (7, two), (None, three), (8, ""), (10, "")])
+
+
 def test_near_duplicates_of_nothing(make_docs):
     assert near_duplicates.near_duplicates(make_docs([])).count() == 0
 
