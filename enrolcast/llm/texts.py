@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,6 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 
 #: An odd base has an inverse modulo 2**64, so a word's hash does not depend on where it stands.
 _BASE = 0x9E3779B97F4A7C15
-_UNBASE = pow(_BASE, -1, 1 << 64)
 #: Bytes hashed together; longer texts get tables of their own length.
 _CHUNK = 1 << 20
 
@@ -70,19 +70,32 @@ def _powers(base: int, n: int) -> np.ndarray:
 _TABLES = {}
 
 
-def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def _tables(n: int, base: int) -> tuple[np.ndarray, np.ndarray]:
     if n > _CHUNK:
-        return _powers(_BASE, n), _powers(_UNBASE, n)
-    if not _TABLES:
-        _TABLES[0] = _powers(_BASE, _CHUNK), _powers(_UNBASE, _CHUNK)
-    return _TABLES[0]
+        return _powers(base, n), _powers(pow(base, -1, 1 << 64), n)
+    if base not in _TABLES:
+        _TABLES[base] = _powers(base, _CHUNK), _powers(pow(base, -1, 1 << 64), _CHUNK)
+    return _TABLES[base]
 
 
-def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Hashes of the lower-cased (A-Z) words of many texts, a few texts at a time.
+@dataclass
+class Words:
+    """Words of neighbouring texts: text ``first`` and those after it, whose bytes are ``raw``."""
 
-    Yields (index of the first text, hashes of all words, first word of each
-    text and the end).  NULL texts have no words.
+    first: int
+    raw: np.ndarray
+    #: Byte offsets of each word, its hash, and the first word of each text (and the end).
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    edges: np.ndarray
+
+
+def cut_words(texts: pa.Array, gaps: np.ndarray = _IS_BLANK, base: int = _BASE) -> Iterator[Words]:
+    """Words of many texts, a few texts at a time, hashed in lower case (A-Z).
+
+    ``gaps`` says of each byte whether it separates words, ``base`` is an odd
+    number.  NULL texts have no words.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -92,7 +105,7 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _CHUNK, "right")) - 1)
         edges = offsets[first : last + 1] - offsets[first]
         raw = data[offsets[first] : offsets[last]]
-        solid = ~_IS_BLANK[raw]
+        solid = ~gaps[raw]
         opens, closes = solid.copy(), solid.copy()
         opens[1:] &= ~solid[:-1]
         closes[:-1] &= ~solid[1:]
@@ -100,20 +113,27 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         opens[inner] = solid[inner]
         closes[inner - 1] = solid[inner - 1]
         starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
-        powers, inverse = _tables(len(raw) + 1)
+        powers, inverse = _tables(len(raw) + 1, base)
         sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum((_LOWER[raw].astype(np.uint64) + np.uint64(1)) * powers[: len(raw)], out=sums[1:])
-        yield first, mix((sums[ends + 1] - sums[starts]) * inverse[starts]), np.searchsorted(starts, edges)
+        hashes = mix((sums[ends + 1] - sums[starts]) * inverse[starts])
+        yield Words(first, raw, starts, ends + 1, hashes, np.searchsorted(starts, edges))
         first = last
 
 
+def lowered(raw: np.ndarray) -> bytes:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[raw].tobytes()
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Sorted distinct hashes of each text's runs of ``width`` words.
 
     A text with fewer words gives its whole word sequence as one shingle, a
     text without words gives none.
     """
-    for _, hashes, edges in word_hashes(texts):
+    for part in cut_words(texts):
+        hashes, edges = part.hashes, part.edges
         runs = np.zeros(max(0, len(hashes) - width + 1), np.uint64)
         for k in range(width):
             runs = runs * np.uint64(_BASE) + hashes[k : k + len(runs)]
