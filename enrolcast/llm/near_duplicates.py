@@ -83,11 +83,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the threshold."""
+    """The pairs (a, b) whose full sets reach the threshold.
+
+    Merge joins, so that pairs never gather on the Spark driver to be broadcast.
+    """
     left, right = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     total = F.size("set_a") + F.size("set_b")
-    return pairs.join(left, "a").join(right, "b").where(100 * shared >= PERCENT * (total - shared)).select("a", "b")
+    return pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").where(100 * shared >= PERCENT * (total - shared)).select("a", "b")
 
 
 def _rare_first(counts: np.ndarray):
@@ -150,6 +153,20 @@ def _across(open_sets: DataFrame) -> DataFrame:
     return a.join(b, met).select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
+def _stars(members: DataFrame) -> DataFrame:
+    """Each member of a bucket with the bucket's leader (a, b).
+
+    The leader is the text that meets most others over all its buckets.  In a
+    group of edited copies that is the text they were made from, whatever the
+    ids are; all copies then link to it at once.
+    """
+    met = members.groupBy("doc_id").agg(F.sum("members").alias("met"))
+    order = F.struct("met", (-F.col("doc_id")).alias("id"))
+    leaders = members.join(met, "doc_id").groupBy("band").agg((-F.max(order)["id"]).alias("leader"))
+    pairs = members.join(leaders, "band").where("doc_id <> leader")
+    return pairs.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Near-duplicate group of each document (columns ``doc_id`` and ``text``; others are ignored).
 
@@ -161,7 +178,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     1. Texts with equal sets collapse to the smallest doc_id.
     2. Bands of min-max signatures put similar sets into common buckets; each
-       member is compared with its bucket's smallest.
+       member is compared with its bucket's most connected one.
     3. Buckets that still hold several components are searched exactly, by
        rare shingles that linked sets must share (``_across``).
 
@@ -178,14 +195,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bands = full.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").select(
         "doc_id", F.explode("bands").alias("band")
     )
-    buckets = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
-    members = pinned(bands.join(buckets, "band").select("band", "doc_id", "leader").distinct())
+    buckets = bands.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("members")).where("low < high")
+    members = pinned(bands.join(buckets, "band").select("band", "doc_id", "members").distinct())
     sets = pinned(
         docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
     )
     same_id = full.join(classes, alike).where("doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    stars = members.where("doc_id <> leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
-    links = pinned(_confirmed(stars, sets))
+    links = pinned(_confirmed(_stars(members), sets))
 
     found = pinned(components(links))
     sizes = found.groupBy("component").agg(F.count("*").alias("members"))
