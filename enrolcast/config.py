@@ -150,6 +150,8 @@ LEAFWISE_PREDICTORS = (
     "utm_source_bucketing",
 )
 
+LEAFWISE_CATEGORICAL = (*CATEGORICAL_PREDICTORS, "utm_source_bucketing")
+
 # Probability bands, upper-exclusive thresholds from the top (right-closed bands).
 PROBABILITY_BANDS = (
     (0.8, ">80%"),

@@ -26,8 +26,11 @@ from enrolcast.operators import metrics as M
 from enrolcast.operators import models as MD
 from enrolcast.operators import sampling as S
 from enrolcast.operators import stumps as B
-from enrolcast.operators import boosting as TU
+from enrolcast.operators import boosting as BT
 from enrolcast.operators import trees as TT
+from enrolcast.operators import tuning as TU
+from enrolcast.operators.explain import explain_trees
+from enrolcast.plans import comparison as CM
 from enrolcast.plans import forecast as P
 from enrolcast.plans import reports as RP
 from enrolcast.plans import scoring as SC
@@ -416,15 +419,30 @@ def fit_penalised_stumps(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
     return P.fit_production_model(_t(spark, root), as_of, B.BoostingParams.production().deterministic()).cache()
 
 
-def fit_leafwise_trees(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+def _leafwise(spark: SparkSession, root: str, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
+    """The eight-leaf model and the held-out rows of its cohort."""
     split = S.holdout_split(B.pin(TR.enrich_training_cohort(_t(spark, root), as_of), reliable=True))
-    train = split.where(F.col("split") == "train").drop("split")
-    categorical = [*C.CATEGORICAL_PREDICTORS, "utm_source_bucketing"]
-    return TT.fit_trees(train, B.BoostingParams(**C.LEAFWISE_PARAMS), C.LEAFWISE_PREDICTORS, categorical)
+    train, test = (split.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    return TT.fit_trees(train, B.BoostingParams(**C.LEAFWISE_PARAMS), C.LEAFWISE_PREDICTORS, C.LEAFWISE_CATEGORICAL), test
+
+
+def fit_leafwise_trees(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return _leafwise(spark, root, as_of)[0]
+
+
+def explain_leafwise_trees(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """How far every predictor moved each held-out offer's forecast under the eight-leaf model."""
+    model, test = _leafwise(spark, root, as_of)
+    return explain_trees(test, model, C.LEAFWISE_PREDICTORS)
+
+
+def model_comparison(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Every enrolment model on the same held-out offers, the best one marked."""
+    return CM.model_comparison(_t(spark, root), as_of)
 
 
 def tune_boosting_cv(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Repeated 10 x 10 cross-validation of the production set and four one-group variations."""
+    """Repeated 10 x 10 cross-validation of the production set and variations of one parameter group each."""
     train = P.training_split(_t(spark, root), as_of).filter(F.col("split") == "train")
     feats = X.select_features(train)
     feats = feats.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else feats.persist()
@@ -463,7 +481,7 @@ def split_importance(spark: SparkSession, root: str) -> DataFrame:
 def _scored_holdout(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """The held-out quarter of the cohort, scored by the production model fitted on the rest."""
     split = S.holdout_split(B.pin(TR.enrich_training_cohort(_t(spark, root), as_of), reliable=True))
-    model = TU.fit_stumps(X.select_features(split.filter(F.col("split") == "train")))
+    model = BT.fit_stumps(X.select_features(split.filter(F.col("split") == "train")))
     return B.with_scores(split.filter(F.col("split") == "test"), B.StumpModel.from_table(model))
 
 

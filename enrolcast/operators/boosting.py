@@ -1,15 +1,12 @@
-"""Stump boosting with one narrow pass per round, and cross-validated tuning.
-
-Every candidate parameter set needs one model per (repeat, fold): with 10 x 10
-folds and a handful of candidates that is hundreds of models, all trained
-side by side.  Stump models are additive, so a model is fully described by
-one small table per predictor (the margin contribution of every bin code)
-and the margin of a row is a sum of table lookups.  Each boosting round is a
-single narrow pass over the binned rows (``mapInPandas``): the tasks receive
-the current tables as a broadcast, rebuild every model's margin with NumPy,
-and return partial (gradient, Hessian, count) histograms per model, which
-the Spark driver adds up before choosing each model's split.  No row moves
-between tasks, and only histograms and tables cross the wire.
+"""Stump boosting with one narrow pass per round.
+
+Stump models are additive, so a model is fully described by one small table
+per predictor (the margin contribution of every bin code) and the margin of a
+row is a sum of table lookups.  Each boosting round is a single narrow pass
+over the binned rows (``mapInPandas``): the tasks receive the current table,
+rebuild the margins with NumPy, and return partial (gradient, Hessian, count)
+histograms, which the Spark driver adds up before choosing the split.  No row
+moves between tasks; a histogram has a few hundred numbers.
 """
 
 from __future__ import annotations
@@ -17,7 +14,6 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Sequence
-from dataclasses import asdict, replace
 
 import numpy as np
 import pandas as pd
@@ -52,7 +48,8 @@ def _codes(spec: BinSpec, predictors: Sequence[str]) -> Column:
 
 def _gain(g, h, p):
     t = np.sign(g) * np.maximum(np.abs(g) - p.lambda_l1, 0.0)
-    return t * t / (h + p.lambda_l2)
+    # An empty side has neither gradient nor Hessian and gains nothing.
+    return t * t / np.maximum(h + p.lambda_l2, 1e-300)
 
 
 def _leaf(g, h, p) -> float:
@@ -113,169 +110,25 @@ def _consider(holder, fi, gl, hl, nl, G, H, N, parent, p, left_of):
         holder[0] = (fi, left_of(j), float(gain[j]), float(gl[j]), float(hl[j]), float(gr[j]), float(hr[j]), float(nl[j]), float(nr[j]))
 
 
-def _partials(meta: dict, tables_bc, final: bool):
-    """Task function: margins from the broadcast tables, then per-model partial sums."""
+def _partials(offsets: np.ndarray, table: np.ndarray, init: float, draw: int | None, share: float):
+    """Task function: margins from the table, then sums of gradient, Hessian and in-bag rows per bin."""
 
     def run(batches):
-        tables, init, t = tables_bc.value
-        offsets = np.array(meta["offsets"])
-        M = len(init)
-        W = int(offsets[-1])
-        acc = np.zeros((M, 2)) if final else np.zeros((M, 3, W))
+        sums = np.zeros((3, offsets[-1]))
         for pdf in batches:
             if pdf.empty:
                 continue
-            codes = np.stack(pdf["codes"].to_numpy()).astype(np.int64)
-            y = pdf["y"].to_numpy(dtype=np.float64)
-            folds = np.stack(pdf["folds"].to_numpy()).astype(np.int64) if meta["repeat_of"] is not None else None
-            bag = np.stack(pdf["bag"].to_numpy()) if meta["n_bag"] else None
-            flat = codes + offsets[:-1][None, :]
-            margin = np.tile(init, (len(y), 1))
-            for f in range(flat.shape[1]):
-                margin += tables[:, flat[:, f]].T
-            if folds is None:
-                member = np.ones((len(y), M), dtype=bool)
-            else:
-                member = folds[:, meta["repeat_of"]] != np.array(meta["fold_of"])[None, :]
-            if final:
-                held = ~member
-                wrong = ((margin > 0).astype(np.float64) != y[:, None]) & held
-                acc[:, 0] += wrong.sum(axis=0)
-                acc[:, 1] += held.sum(axis=0)
-                continue
-            w = member.astype(np.float64)
-            for ci, (frac, freq) in enumerate(meta["bagging"]):
-                if frac < 1.0 and freq > 0 and bag is not None and t >= 0:
-                    cols = np.array(meta["candidate_of"]) == ci
-                    w[:, cols] *= (bag[:, (t // freq) % bag.shape[1]] < frac)[:, None]
-            prob = 1.0 / (1.0 + np.exp(-margin))
-            grad, hess = (prob - y[:, None]) * w, prob * (1.0 - prob) * w
-            for m in range(M):
-                for q, vals in enumerate((grad[:, m], hess[:, m], w[:, m])):
-                    acc[m, q] += np.bincount(flat.ravel(), weights=np.repeat(vals, flat.shape[1]), minlength=W)
-        yield pd.DataFrame({"blob": [acc.astype(np.float64).tobytes()]})
+            flat = np.stack(pdf["codes"].to_numpy()).astype(np.int64) + offsets[:-1]
+            margin = init + sum(table[column] for column in flat.T)
+            weight = np.ones(len(pdf)) if draw is None else np.stack(pdf["bag"].to_numpy())[:, draw] < share
+            p = 1.0 / (1.0 + np.exp(-margin))
+            for total, part in zip(sums, ((p - pdf["y"].to_numpy()) * weight, p * (1.0 - p) * weight, weight), strict=True):
+                total += np.bincount(flat.ravel(), weights=np.repeat(part, flat.shape[1]), minlength=len(total))
+        yield pd.DataFrame({"blob": [sums.tobytes()]})
 
     return run
 
 
-def cross_validated_errors(
-    rows: DataFrame,
-    candidates: Sequence[BoostingParams],
-    n_folds: int = 10,
-    n_repeats: int = 10,
-    predictors: Sequence[str] = C.PREDICTORS,
-    categorical: Sequence[str] = C.CATEGORICAL_PREDICTORS,
-    label: str = C.TARGET,
-    repeat_col: str = "repeat",
-    fold_col: str = "fold",
-    id_col: str = "__rid",
-) -> list[float]:
-    """Mean held-out binary error (threshold 0.5) over the repeat x fold models of each candidate.
-
-    ``rows`` has one row per (input row, repeat) with the row's fold in that
-    repeat; ``id_col`` identifies the input row.
-    """
-    spark = rows.sparkSession
-    folds = F.transform(F.array_sort(F.collect_list(F.struct(F.col(repeat_col), F.col(fold_col)))), lambda s: s[fold_col])
-    wide = rows.groupBy(id_col, *predictors, label).agg(folds.alias("folds"))
-    spec = fit_bins(wide, predictors, categorical, max(c.max_bins for c in candidates))
-    n_bag = max((-(-c.num_rounds // c.bagging_freq) if c.bagging_fraction < 1.0 and c.bagging_freq > 0 else 0) for c in candidates)
-    rh = row_hash(wide, candidates[0].seed, columns=[*predictors, label])
-    bag = F.array(*[unit_hash(F.xxhash64(rh, F.lit(it))) for it in range(n_bag)]) if n_bag else F.array().cast("array<double>")
-    prepared = wide.select(_codes(spec, predictors).alias("codes"), F.col(label).cast("double").alias("y"), "folds", bag.alias("bag"))
-    prepared = prepared.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else prepared.persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = [len(spec.categorical[f]) + 1 if f in spec.categorical else len(spec.numeric[f]) + 2 for f in predictors]
-    offsets = [0]
-    for s in sizes:
-        offsets.append(offsets[-1] + s)
-    W = offsets[-1]
-    models = [(ci, r, k) for ci in range(len(candidates)) for r in range(n_repeats) for k in range(n_folds)]
-    M = len(models)
-    meta = {
-        "offsets": offsets,
-        "n_bag": n_bag,
-        "repeat_of": [r for _, r, _ in models],
-        "fold_of": [k for _, _, k in models],
-        "candidate_of": [c for c, _, _ in models],
-        "bagging": [(c.bagging_fraction, c.bagging_freq) for c in candidates],
-    }
-    cat = [f in spec.categorical for f in predictors]
-
-    def run_pass(tables, init, t, final=False):
-        bc = spark.sparkContext.broadcast((tables, init, t))
-        schema = _PARTIAL
-        blobs = prepared.mapInPandas(_partials(meta, bc, final), schema).collect()
-        bc.destroy()
-        shape = (M, 2) if final else (M, 3, W)
-        return np.sum([np.frombuffer(b["blob"], dtype=np.float64).reshape(shape) for b in blobs], axis=0)
-
-    tables = np.zeros((M, W))
-    first = run_pass(tables, np.zeros(M), -1)
-    init = np.zeros(M)
-    for m in range(M):
-        lo, hi = offsets[0], offsets[1]
-        cnt = first[m, 2, lo:hi].sum()
-        # With zero margins the gradient is 0.5 - y, so the positives follow from the gradient sum.
-        pos = 0.5 * cnt - first[m, 0, lo:hi].sum()
-        mean = min(max(pos / cnt, 1e-15), 1 - 1e-15) if cnt else 0.5
-        init[m] = math.log(mean / (1 - mean))
-    rngs = [random.Random(candidates[c].seed) for c, _, _ in models]
-    try:
-        for t in range(max(c.num_rounds for c in candidates)):
-            hist = run_pass(tables, init, t)
-            for m, (ci, _, _) in enumerate(models):
-                p = candidates[ci]
-                if t >= p.num_rounds:
-                    continue
-                F_ = len(predictors)
-                n_feat = max(1, int(F_ * p.feature_fraction + 0.5))
-                feats = sorted(rngs[m].sample(range(F_), n_feat)) if n_feat < F_ else list(range(F_))
-                g, h, n = hist[m, 0], hist[m, 1], hist[m, 2]
-                split = best_split(g, h, n, offsets, cat, feats, p)
-                if split is None:
-                    tables[m, offsets[0] : offsets[1]] += _leaf(g[offsets[0] : offsets[1]].sum(), h[offsets[0] : offsets[1]].sum(), p)
-                    continue
-                fi, left, _, gl, hl, gr, hr, _, _ = split
-                lv, rv = _leaf(gl, hl, p), _leaf(gr, hr, p)
-                lo, hi = offsets[fi], offsets[fi + 1]
-                step = np.full(hi - lo, rv)
-                step[np.array(left, dtype=int)] = lv
-                tables[m, lo:hi] += step
-        final = run_pass(tables, init, 0, final=True)
-    finally:
-        prepared.unpersist()
-    errors = []
-    for ci in range(len(candidates)):
-        idx = [m for m, (c, _, _) in enumerate(models) if c == ci]
-        errs = [final[m, 0] / final[m, 1] for m in idx if final[m, 1] > 0]
-        errors.append(float(np.mean(errs)) if errs else float("nan"))
-    return errors
-
-
-def candidates(base: BoostingParams) -> list[BoostingParams]:
-    """The production set first, then one parameter group changed at a time."""
-    return [
-        base,
-        replace(base, feature_fraction=0.8),
-        replace(base, bagging_fraction=1.0, bagging_freq=0),
-        replace(base, lambda_l1=0.0, lambda_l2=0.0),
-        replace(base, min_data_in_leaf=50),
-    ]
-
-
-def tune(folds: DataFrame, base: BoostingParams, n_folds: int = 10, n_repeats: int = 10) -> DataFrame:
-    """One row per candidate with its settings, cross-validated error and the best flag."""
-    cands = candidates(base)
-    errors = cross_validated_errors(folds, cands, n_folds, n_repeats)
-    rows = []
-    for i, (p, err) in enumerate(zip(cands, errors)):
-        settings = {k: v for k, v in asdict(p).items() if k in C.BOOSTING_PARAMS}
-        rows.append((i, ", ".join(f"{k}={v}" for k, v in settings.items()), err))
-    best = min(range(len(rows)), key=lambda i: (rows[i][2], i))
-    out = [(i, s, e, i == best) for i, s, e in rows]
-    return folds.sparkSession.createDataFrame(out, "candidate int, params string, cv_error double, is_best boolean")
-
-
 def fit_stumps(
     train: DataFrame,
     predictors: Sequence[str] = C.PREDICTORS,
@@ -302,44 +155,38 @@ def fit_stumps(
     prepared = data.select(
         _codes(spec, predictors).alias("codes"),
         F.col(label).cast("double").alias("y"),
-        F.array().cast("array<int>").alias("folds"),
         bag.alias("bag"),
     )
     prepared = prepared.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else prepared.persist(StorageLevel.MEMORY_AND_DISK)
     sizes = [len(spec.categorical[f]) + 1 if f in spec.categorical else len(spec.numeric[f]) + 2 for f in predictors]
-    offsets = [0]
-    for size in sizes:
-        offsets.append(offsets[-1] + size)
-    meta = {"offsets": offsets, "n_bag": n_bag, "repeat_of": None, "fold_of": None, "candidate_of": [0], "bagging": [(p.bagging_fraction, p.bagging_freq)]}
+    offsets = np.cumsum([0, *sizes])
     cat = [f in spec.categorical for f in predictors]
 
-    def run_pass(tables, init, t):
-        bc = spark.sparkContext.broadcast((tables, init, t))
-        blobs = prepared.mapInPandas(_partials(meta, bc, False), _PARTIAL).collect()
-        bc.destroy()
-        return np.sum([np.frombuffer(b["blob"], dtype=np.float64).reshape(1, 3, offsets[-1]) for b in blobs], axis=0)[0]
+    def run_pass(table: np.ndarray, init: float, draw: int | None) -> np.ndarray:
+        blobs = prepared.mapInPandas(_partials(offsets, table, init, draw, p.bagging_fraction), _PARTIAL).collect()
+        return np.sum([np.frombuffer(b["blob"], dtype=np.float64).reshape(3, -1) for b in blobs], axis=0)
 
-    tables = np.zeros((1, offsets[-1]))
+    table = np.zeros(offsets[-1])
     try:
-        first = run_pass(tables, np.zeros(1), -1)
-        cnt = first[2, offsets[0] : offsets[1]].sum()
+        first = run_pass(table, 0.0, None)
+        cnt = first[2, : offsets[1]].sum()
         if cnt == 0:
             raise ValueError("no training rows")
-        pos = 0.5 * cnt - first[0, offsets[0] : offsets[1]].sum()
-        mean = min(max(pos / cnt, 1e-15), 1 - 1e-15)
+        # With zero margins the gradient is 0.5 - y, so the positives follow from the gradient sum.
+        mean = min(max(0.5 - first[0, : offsets[1]].sum() / cnt, 1e-15), 1 - 1e-15)
         init = math.log(mean / (1 - mean))
         rng = random.Random(p.seed)
         F_ = len(predictors)
         n_feat = max(1, int(F_ * p.feature_fraction + 0.5))
         rows = []
         for t in range(p.num_rounds):
-            g, h, n = run_pass(tables, np.array([init]), t)
+            g, h, n = run_pass(table, init, t // p.bagging_freq if n_bag else None)
             feats = sorted(rng.sample(range(F_), n_feat)) if n_feat < F_ else list(range(F_))
             split = best_split(g, h, n, offsets, cat, feats, p)
             lo0, hi0 = offsets[0], offsets[1]
             if split is None:
                 v = _leaf(g[lo0:hi0].sum(), h[lo0:hi0].sum(), p)
-                tables[0, lo0:hi0] += v
+                table[lo0:hi0] += v
                 rows.append((t, None, None, None, None, v, v, int(n[lo0:hi0].sum()), 0, init))
                 continue
             fi, left, _, gl, hl, gr, hr, nl, nr = split
@@ -347,7 +194,7 @@ def fit_stumps(
             lo, hi = offsets[fi], offsets[fi + 1]
             step = np.full(hi - lo, rv)
             step[np.array(left, dtype=int)] = lv
-            tables[0, lo:hi] += step
+            table[lo:hi] += step
             f = predictors[fi]
             if cat[fi]:
                 vocab = spec.categorical[f]

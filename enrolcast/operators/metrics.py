@@ -127,6 +127,8 @@ def _auc_from_counts(counts: DataFrame, key: str, buckets: int = 1) -> DataFrame
 
 # Ranges of scores that the exact AUC orders side by side.
 SCORE_RANGES = 64
+# Ranges of probabilities in which each of several models is ranked.
+MODEL_RANGES = 4096
 
 
 def roc_auc(df: DataFrame, score: str = "probability", label: str = "yield") -> DataFrame:
@@ -161,6 +163,35 @@ def loss_metrics(df: DataFrame, score: str = "probability", label: str = "yield"
     ).withColumn("mean_squared_error", F.col("sum_squared_error") / F.col("rows"))
 
 
+def compare_models(scored: DataFrame, label: str = "yield", eps: float = 1e-9) -> DataFrame:
+    """Rows, accuracy, exact AUC and log loss for each ``model`` of (model, probability, label) rows, in one ranking.
+
+    Rows shrink to one count pair for each model and distinct probability;
+    everything else follows from these.  Probabilities are ranked within
+    ranges of equal width, and the ranges of a model add up beforehand.
+    """
+    p, positives, negatives = F.col("probability"), F.col("pos"), F.col("neg")
+    counts = scored.groupBy("model", "probability").agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    counts = pin(counts.withColumn("range", F.floor(p * MODEL_RANGES)), reliable=True)
+    below = Window.partitionBy("model", "range").orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
+    lower = Window.partitionBy("model").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy("model", "range").agg(F.sum("neg").alias("n"))
+    ranges = ranges.select("model", "range", F.coalesce(F.sum("n").over(lower), F.lit(0)).alias("before"))
+    ranked = counts.withColumn("within", F.coalesce(F.sum("neg").over(below), F.lit(0))).join(ranges, ["model", "range"])
+
+    clipped = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
+    loss = -(positives * F.log(clipped) + negatives * F.log(1 - clipped))
+    wins = positives * (F.col("before") + F.col("within") + negatives / 2)
+    totals = ranked.groupBy("model").agg(
+        F.sum(positives + negatives).alias("test_rows"),
+        F.sum(F.when(p > 0.5, positives).otherwise(negatives)).alias("right"),
+        F.try_divide(F.sum(wins), F.sum(positives).cast("double") * F.sum(negatives)).alias("auc"),
+        F.sum(loss).alias("loss"),
+    )
+    rows = F.col("test_rows")
+    return totals.select("model", "test_rows", (F.col("right") / rows).alias("accuracy"), "auc", (F.col("loss") / rows).alias("log_loss"))
+
+
 def score_summary(df: DataFrame, score: str = "adjusted") -> DataFrame:
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
