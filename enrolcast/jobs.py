@@ -542,22 +542,23 @@ def train_score_drift(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ snapshots
 
 
-def _snapshot_path(spark: SparkSession, as_of: dt.date) -> str:
-    return sinks.shared_folder(spark, "snapshots", f"training_{as_of.isoformat()}")
+def _written_snapshot(spark: SparkSession, root: str, as_of: dt.date) -> str:
+    """A new CSV folder with the enriched training cohort; runs never share one."""
+    path = sinks.fresh_folder(spark, "snapshots", f"training_{as_of.isoformat()}")
+    sinks.write_csv_snapshot(TR.enrich_training_cohort(_t(spark, root), as_of), path)
+    return path
 
 
 def training_snapshot_csv(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    path = _snapshot_path(spark, as_of)
-    sinks.write_csv_snapshot(TR.enrich_training_cohort(_t(spark, root), as_of), path)
-    rows, _ = sinks.read_csv_table(spark, path, ENRICHED_TRAINING_SCHEMA)
-    return rows
+    """Save the enriched training cohort as CSV; returns the rows as the folder holds them."""
+    return sinks.read_csv_table(spark, _written_snapshot(spark, root, as_of), ENRICHED_TRAINING_SCHEMA)[0]
 
 
 def read_basetable_csv(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    path = _snapshot_path(spark, as_of)
-    sinks.write_csv_snapshot(TR.enrich_training_cohort(_t(spark, root), as_of), path)
+    """Load a CSV base table under its schema; lines that do not fit are kept beside it as JSON."""
+    path = _written_snapshot(spark, root, as_of)
     rows, rejected = sinks.read_csv_table(spark, path, ENRICHED_TRAINING_SCHEMA)
-    rejected.write.mode("overwrite").json(f"{path}_rejected")
+    rejected.write.json(f"{path}_rejected")
     return rows
 
 

@@ -106,10 +106,12 @@ def engagement_leakage(t: Tables, as_of: dt.date) -> DataFrame:
     def of(version: str) -> Column:
         return (F.col("version") == version) & (F.col("p.value") == 1)
 
-    return stacked.groupBy(F.col("p.flag").alias("flag")).agg(
+    found = stacked.groupBy(F.col("p.flag").alias("flag")).agg(
         *[F.count_if(of(v)).alias(v) for v in versions],
         *[F.avg(F.when(of(v), F.col("yield"))).alias(f"rate_{v}") for v in versions],
     )
+    flags = t.spark.range(1).select(F.explode(F.array(*map(F.lit, EVENT_FLAGS))).alias("flag"))
+    return flags.join(found, "flag", "left").fillna(0, list(versions))
 
 
 def commute_match_audit(t: Tables, run_date: dt.date) -> DataFrame:

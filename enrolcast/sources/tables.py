@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from enrolcast.sources.schemas import RAW_SCHEMAS
 
@@ -65,49 +65,47 @@ class Tables:
         return other
 
 
-def audit_table(df: DataFrame, table_name: str) -> DataFrame:
-    """Row, NULL, distinct-value and repeated-row counts for every column.
+#: Number that stands for the whole row among a table's columns.
+_WHOLE_ROW = -1
 
-    One aggregation pass per table: counts of NULLs and of distinct non-NULL
-    values per column, plus the number of distinct whole rows.  NaN is a
-    value, not a NULL, and lists compare by content.
+
+def _value_hashes(df: DataFrame, table_name: str) -> DataFrame:
+    """A row for each value, and for each whole row, with the 128 bits that stand for it; NULL has none."""
+    nested = (ArrayType, MapType, StructType)
+    values = [f"to_json(`{f.name}`)" if isinstance(f.dataType, nested) else f"`{f.name}`" for f in df.schema.fields]
+    listed = [f"struct({k} as column, if({v} is null, null, xxhash64('a', {v})) as a, xxhash64('b', {v}) as b)" for k, v in enumerate(values)]
+    # Hashes pass over NULL; its place in the row must still count.
+    row = ", ".join(f"{v}, {v} is null" for v in values)
+    listed.append(f"struct({_WHOLE_ROW} as column, xxhash64('a', {row}) as a, xxhash64('b', {row}) as b)")
+    return df.selectExpr(f"'{table_name}' as table_name", f"inline(array({', '.join(listed)}))")
+
+
+def audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row, NULL, distinct-value and repeated-row counts for every column of every table.
+
+    Values of all tables are counted together, by 128-bit hashes: first how
+    often each occurs, which tasks begin before anything moves, then how many
+    there are.  NaN is a value, not a NULL, and lists compare by content.
     """
-    cols = df.columns
-    aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
-    aggs.append(F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("__distinct_rows"))
-    for i, c in enumerate(cols):
-        aggs.append(F.sum(F.col(c).isNull().cast("long")).alias(f"__n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"__d{i}"))
-    summary = df.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.coalesce(F.col(f"__n{i}"), F.lit(0)).cast("long").alias("nulls"),
-                F.col(f"__d{i}").cast("long").alias("distinct_values"),
-            )
-            for i, c in enumerate(cols)
-        ]
-    )
-    return summary.select(
-        F.lit(table_name).alias("table_name"),
-        F.col("__rows").alias("rows"),
-        (F.col("__rows") - F.col("__distinct_rows")).alias("repeated_rows"),
-        F.explode(entries).alias("e"),
-    ).select(
-        "table_name",
-        F.col("e.column_name").alias("column_name"),
-        "rows",
-        F.col("e.nulls").alias("nulls"),
-        F.col("e.distinct_values").alias("distinct_values"),
-        "repeated_rows",
+    stacked = reduce(DataFrame.union, [_value_hashes(df, name) for name, df in tables.items()])
+    values = stacked.groupBy("table_name", "column", "a", "b").agg(F.count("*").alias("n"))
+    counts = values.groupBy("table_name", "column").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("a").isNull(), F.col("n"))), F.lit(0)).alias("nulls"), F.count("a").alias("distinct_values")
     )
+    # A row for each column from here on; empty tables have no counts.
+    spark = next(iter(tables.values())).sparkSession
+    columns = [(name, k, c) for name, df in tables.items() for k, c in enumerate(df.columns)]
+    listed = ", ".join(f"struct('{name}' as table_name, {k} as column, '{c}' as column_name)" for name, k, c in columns)
+    listed = spark.range(1).selectExpr(f"inline(array({listed}))")
+    repeated = F.max(F.when(F.col("column") == _WHOLE_ROW, F.col("rows") - F.col("distinct_values"))).over(Window.partitionBy("table_name"))
+    numbers = ("rows", "nulls", "distinct_values", "repeated_rows")
+    found = listed.join(counts.withColumn("repeated_rows", repeated), ["table_name", "column"], "left").fillna(0, numbers)
+    return found.select("table_name", "column_name", *numbers)
 
 
 def raw_load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit every raw table under its declared schema (fails on schema drift)."""
-    parts = [audit_table(read_table(spark, root, name), name) for name in RAW_SCHEMAS]
-    return reduce(DataFrame.unionByName, parts)
+    return audit({name: read_table(spark, root, name) for name in RAW_SCHEMAS})
 
 
 def asof_query(spark: SparkSession, root: str, sql: str, as_of, tables=RAW_SCHEMAS) -> DataFrame:
