@@ -30,6 +30,7 @@ from enrolcast.operators import boosting as BT
 from enrolcast.operators import trees as TT
 from enrolcast.operators import tuning as TU
 from enrolcast.operators.explain import explain_trees
+from enrolcast.plans import audits as AU
 from enrolcast.plans import comparison as CM
 from enrolcast.plans import forecast as P
 from enrolcast.plans import reports as RP
@@ -499,6 +500,28 @@ def forecast_calibration(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
     return RP.calibration(_scored_holdout(spark, root, as_of))
 
 
+def forecast_bias_audit(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Groups of families that the production model over- or underrates, on held-out offers."""
+    return AU.bias_audit(_scored_holdout(spark, root, as_of))
+
+
+def out_of_time_test(
+    spark: SparkSession, root: str, dates: Sequence[dt.date] = (dt.date(2023, 3, 11), dt.date(2023, 4, 11), dt.date(2023, 5, 11))
+) -> DataFrame:
+    """The production model on offers made after its training date."""
+    return AU.out_of_time_test(_t(spark, root), dates)
+
+
+def offer_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Offers accepted, given up, unclaimed and filled, by school and grade."""
+    return AU.offer_funnel(_t(spark, root))
+
+
+def label_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort rows with a doubtful enrolment label, and why."""
+    return AU.label_audit(_t(spark, root))
+
+
 def season_outlook(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     return RP.season_outlook(_t(spark, root), run_date)
 

@@ -201,27 +201,36 @@ def score_summary(df: DataFrame, score: str = "adjusted") -> DataFrame:
     )
 
 
+# Cells in a bandwidth, in which scores are summed before they are smoothed.
+DENSITY_CELLS = 100
+
+
 def score_density(df: DataFrame, score: str = "adjusted", points: int = 200) -> DataFrame:
     """Gaussian kernel density on a fixed grid with Scott's bandwidth.
 
-    Two passes: one aggregate for n, deviation, min and max; then one
-    aggregate holding one kernel sum per grid point (no per-row explode).
+    Scores are reduced to the count and the first two moments of narrow cells;
+    a kernel is expanded around each cell's middle.  What each row costs does
+    not depend on ``points``, and the density is off by less than a
+    ten-millionth of a kernel's peak.
     """
     x = F.col(score)
     vals = df.filter(x.isNotNull() & ~F.isnan(x))
     st = vals.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp(x).alias("s"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
     n = int(st["n"] or 0)
-    spark = df.sparkSession
-    schema = "grid_index int, x double, density double"
     if n < 2 or not st["s"]:
-        return spark.createDataFrame([], schema)
+        return df.sparkSession.createDataFrame([], "grid_index int, x double, density double")
     h = st["s"] * n ** (-0.2)
     lo, hi = st["lo"] - 3 * h, st["hi"] + 3 * h
-    grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
-    norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    sums = vals.agg(*[F.sum(F.exp(-F.pow(F.lit(g) - x, 2) / F.lit(2 * h * h))).alias(f"k{i}") for i, g in enumerate(grid)])
-    entries = F.array(*[F.struct(F.lit(i).alias("grid_index"), F.lit(g).alias("x"), (F.col(f"k{i}") * norm).alias("density")) for i, g in enumerate(grid)])
-    return sums.select(F.explode(entries).alias("e")).select("e.grid_index", "e.x", "e.density")
+    cell = F.floor((x - lo) / h * DENSITY_CELLS)
+    # Distance to the middle of the cell, in bandwidths.
+    off = (x - lo) / h - (cell + 0.5) / DENSITY_CELLS
+    cells = vals.groupBy(((cell + 0.5) / DENSITY_CELLS).alias("middle")).agg(F.count("*").alias("m0"), F.sum(off).alias("m1"), F.sum(off * off).alias("m2"))
+    step = (hi - lo) / (points - 1)
+    at = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index")
+    u = F.col("grid_index") * (step / h) - F.col("middle")
+    kernel = F.exp(-u * u / 2) * (F.col("m0") + u * F.col("m1") + (u * u - 1) / 2 * F.col("m2"))
+    sums = cells.select("*", at).groupBy("grid_index").agg(F.sum(kernel).alias("kernels"))
+    return sums.select("grid_index", (lo + F.col("grid_index") * step).alias("x"), (F.col("kernels") / (n * h * math.sqrt(2 * math.pi))).alias("density"))
 
 
 def approx_quantiles(df: DataFrame, score: str = "adjusted", probs: Sequence[float] | None = None, accuracy: int = 10_000) -> DataFrame:

@@ -20,6 +20,7 @@ INCLUDES = {
     "__ENGAGEMENT_ROLLUP__": "engagement_rollup",
     "__DAYS_ACTIVE__": "days_active",
     "__RETENTION_LABEL__": "retention_label",
+    "__COHORT_YIELD_LABEL__": "cohort_yield_label",
     "__EVENT_FLAGS__": "event_flags",
 }
 

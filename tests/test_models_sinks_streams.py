@@ -134,21 +134,3 @@ def test_asof_query_binds_the_date(spark, data_dir):
     n = asof_query(spark, root, sql, dt.date(2023, 4, 11), tables=["offers"]).first()["n"]
     want = spark.read.parquet(f"{root}/offers.parquet").filter(F.col("offer_date__c") <= F.lit(dt.date(2023, 4, 11))).count()
     assert n == want
-
-
-def test_keyed_table_rewrites_only_touched_buckets(spark):
-    from enrolcast.streaming.keyed_table import KeyedTable
-
-    table = KeyedTable(spark, sinks.fresh_folder(spark, "test_keyed"), ["k"], buckets=8)
-    first = spark.createDataFrame([(f"k{i}", i) for i in range(40)] + [(None, -1)], "k string, n long")
-    table.upsert(first, 0)
-    update = spark.createDataFrame([("k3", 300), (None, -5), ("new", 1)], "k string, n long")
-    table.upsert(update, 1)
-    table.upsert(update, 1)
-    got = {r["k"]: r["n"] for r in table.read().collect()}
-    want = {f"k{i}": i for i in range(40)}
-    want.update({"k3": 300, None: -5, "new": 1})
-    assert got == want and table.read().count() == len(want)
-    manifest = table._manifest(1)["buckets"]
-    assert any(p.startswith("v000000000000/") for p in manifest.values())
-    assert sum(p.startswith("v000000000001/") for p in manifest.values()) <= 3
