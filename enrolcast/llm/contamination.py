@@ -92,7 +92,7 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, columns unchanged."""
     found = contamination(docs, benchmark).where("contaminated")
     marks = found.select(F.col("doc_id").alias("hit_id"), F.col("text_id").alias("hit_text"))
-    same = docs["doc_id"].eqNullSafe(F.col("hit_id")) & (F.xxhash64(docs["text"]) == F.col("hit_text"))
+    same = docs["doc_id"].eqNullSafe(marks["hit_id"]) & (F.xxhash64(docs["text"]) == marks["hit_text"])
     return docs.join(marks, same, "left_anti")
 
 

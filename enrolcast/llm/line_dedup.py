@@ -151,9 +151,9 @@ def line_bitmaps(docs: DataFrame) -> DataFrame:
 def with_kept_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """The documents with n_dropped and kept_text (NULL for a NULL text) under their bitmaps."""
     marks = bitmaps.select(F.col("doc_id").alias("mark_id"), "text_id", "n_dropped", "keep")
-    same = docs["doc_id"].eqNullSafe(F.col("mark_id")) & (F.xxhash64(docs["text"]) == F.col("text_id"))
+    same = docs["doc_id"].eqNullSafe(marks["mark_id"]) & (F.xxhash64(docs["text"]) == marks["text_id"])
     text: Column = docs["text"]
-    cut = _kept_lines(F.when(F.col("keep").isNotNull(), text), F.col("keep"))
+    cut = _kept_lines(F.when(marks["keep"].isNotNull(), text), marks["keep"])
     return docs.join(marks, same, "left").select(
         *[docs[c] for c in docs.columns if c not in ("n_dropped", "kept_text")],
         F.coalesce(marks["n_dropped"], F.lit(0)).alias("n_dropped"),

@@ -88,10 +88,9 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     taken = taken.where("copies > 0").select(
         F.col("doc_id").alias("of_id"), F.col("source").alias("of_source"), F.col("text_id").alias("of_text"), F.sequence(F.lit(1), "copies").alias("copies")
     )
-    same = docs["doc_id"].eqNullSafe(F.col("of_id")) & docs["source"].eqNullSafe(F.col("of_source")) & (F.xxhash64(docs["text"]) == F.col("of_text"))
-    return docs.join(taken, same).select(*[docs[c] for c in docs.columns], F.explode(taken["copies"]).alias("copy")).select(
-        *[F.col(f"`{c}`") for c in docs.columns]
-    )
+    same = docs["doc_id"].eqNullSafe(taken["of_id"]) & docs["source"].eqNullSafe(taken["of_source"]) & (F.xxhash64(docs["text"]) == taken["of_text"])
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    return docs.join(taken, same).select(row, F.explode(taken["copies"])).select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,18 +13,14 @@ RATES = {
     "repeat_rate": "try_divide(n_repeat_words, n_words)",
     "dup_line_rate": "try_divide(n_dup_lines, n_lines)",
 }
-#: A document is out when a rate lies over the lower quartile by so many spreads between
-#: the lowest twentieth and that quartile, but never for less than the rate's margin: a few
-#: repeated lines or phrases are common in good short texts.  Junk raises neither quantile
-#: until it makes up three quarters of a group.
-SPREADS = 8
-MARGINS = {"symbol_rate": 0.1, "repeat_rate": 0.3, "dup_line_rate": 0.3}
 #: No group accepts more than this, so a source full of junk is still judged.
-CEILINGS = {"symbol_rate": 0.3, "repeat_rate": 0.5, "dup_line_rate": 0.5}
+CEILINGS = {"symbol_rate": 0.2, "repeat_rate": 0.5, "dup_line_rate": 0.5}
+#: Quantiles among which the widest gap parts good documents from junk.  Up to three quarters may be junk.
+QUANTILES = tuple(k / 100 for k in range(25, 100))
 #: Sketch size: ranks are right within about 0.2 %, and groups of up to about 1,000 rows exact.
 SKETCH_K = 1000
-#: Smaller groups take the thresholds of their language.
-MIN_ROWS = 200
+#: The language's threshold counts as much as so many documents of the group itself.
+PRIOR_ROWS = 20
 
 
 def _repeated_words(hashes: Column, windows: Column) -> Column:
@@ -77,15 +73,20 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def _limit(rate: str) -> Column:
-    least, lower = (F.kll_sketch_get_quantile_double(rate, F.lit(q)) for q in (0.05, 0.25))
-    return F.least(lower + F.greatest(SPREADS * (lower - least), F.lit(MARGINS[rate])), F.lit(CEILINGS[rate]))
+    """Middle of the widest gap between neighbouring quantiles, the ceiling being the last of them."""
+    ceiling = F.lit(CEILINGS[rate])
+    found = F.kll_sketch_get_quantile_double(rate, F.array(*map(F.lit, QUANTILES)))
+    upper = F.concat(F.slice(found, 2, len(QUANTILES)), F.array(ceiling))
+    gaps = F.zip_with(found, upper, lambda a, b: F.struct((F.least(b, ceiling) - F.least(a, ceiling)).alias("gap"), F.least(a, ceiling).alias("low")))
+    widest = F.array_max(gaps)
+    return widest["low"] + widest["gap"] / 2
 
 
 def thresholds(measured: DataFrame) -> DataFrame:
     """Highest accepted rates for each language and source that occurs.
 
     One pass sketches the rates by (lang, source); sketches of a language are
-    merged, not recomputed, and stand in for its small groups.
+    merged, not recomputed, and steady the thresholds of its small groups.
     """
     rated = measured.where("n_words > 0").select("lang", "source", *[F.expr(f"coalesce({e}, 0)").cast("double").alias(c) for c, e in RATES.items()])
     groups = pinned(
@@ -97,7 +98,7 @@ def thresholds(measured: DataFrame) -> DataFrame:
     return own.join(whole, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
         F.col("lang").alias("of_lang"),
         F.col("source").alias("of_source"),
-        *[F.when(F.col("rows") >= MIN_ROWS, F.col(f"own_{c}")).otherwise(F.col(f"lang_{c}")).alias(f"max_{c}") for c in RATES],
+        *[((F.col("rows") * F.col(f"own_{c}") + PRIOR_ROWS * F.col(f"lang_{c}")) / (F.col("rows") + PRIOR_ROWS)).alias(f"max_{c}") for c in RATES],
     )
 
 
@@ -108,7 +109,8 @@ def judged(docs: DataFrame) -> DataFrame:
     half the words are in repeated three-word windows.  ``kept`` also needs
     every rate to stay under the threshold of the document's language and
     source.  NULL languages and sources form groups of their own; repeated
-    rows are judged alike, each on its own.
+    rows are judged alike, each on its own.  NULL and empty texts fail, texts
+    of any length are read whole, and no rows give no rows.
     """
     measured = pinned(text_measures(docs))
     limits = pinned(thresholds(measured))
@@ -136,8 +138,8 @@ def good_documents(docs: DataFrame) -> DataFrame:
     marks = rejected.select(
         F.col("doc_id.doc_id").alias("bad_id"), F.col("doc_id.text_id").alias("bad_text"), F.col("lang").alias("bad_lang"), F.col("source").alias("bad_source")
     ).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("bad_id")) & (F.xxhash64(docs["text"]) == F.col("bad_text"))
-    same &= docs["lang"].eqNullSafe(F.col("bad_lang")) & docs["source"].eqNullSafe(F.col("bad_source"))
+    same = docs["doc_id"].eqNullSafe(marks["bad_id"]) & (F.xxhash64(docs["text"]) == marks["bad_text"])
+    same &= docs["lang"].eqNullSafe(marks["bad_lang"]) & docs["source"].eqNullSafe(marks["bad_source"])
     return docs.join(marks, same, "left_anti")
 
 

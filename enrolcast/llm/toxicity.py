@@ -36,9 +36,12 @@ class Link:
 
 
 def _terms(text: Column) -> Column:
-    """First five letters, in lower case, of each word of the whole text; endings vary too much to learn."""
-    letters = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"), lambda w: w != "")
-    return F.transform(letters, lambda w: F.substring(w, 1, STEM))
+    """Pieces of five letters, in lower case, of the words of the whole text.
+
+    Endings vary too much to learn, so they are pieces of their own; scripts
+    without blanks are read to the end.
+    """
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(rf"\p{{L}}{{1,{STEM}}}"), 0)
 
 
 def _with_words(docs: DataFrame) -> DataFrame:
@@ -55,10 +58,12 @@ def _telling(rows: DataFrame, category: str) -> CountVectorizerModel:
 
 
 def _joined(rows: DataFrame, terms: CountVectorizerModel, earlier: list[str]) -> DataFrame:
-    """Features: the share of each telling term among the text's words, in percent, and earlier probabilities."""
+    """Features, all in percent: the share of each telling term among the text's, and earlier probabilities."""
     percent = F.transform(vector_to_array("telling"), lambda n: 100 * n / F.greatest(F.size("words"), F.lit(1)))
     rated = terms.transform(rows).withColumn("telling", array_to_vector(percent))
-    return VectorAssembler(inputCols=["telling", *earlier], outputCol="features").transform(rated)
+    # On a scale of their own the penalty would remove the probabilities from the chain.
+    rated = rated.withColumn("earlier", array_to_vector(F.array(*[100 * F.col(p) for p in earlier]).cast("array<double>")))
+    return VectorAssembler(inputCols=["telling", "earlier"], outputCol="features").transform(rated).drop("earlier")
 
 
 def _fit(rows: DataFrame, category: str, earlier: list[str]) -> Link:

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from enrolcast.llm import contamination, quality, toxicity, url_filter
+from enrolcast.llm import contamination, line_dedup, mixing, quality, toxicity, url_filter
 from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -39,6 +39,14 @@ def test_quality_thresholds_follow_the_source(make_docs):
     assert dropped == [2000]
 
 
+def test_quality_limits_differ_between_sources(make_docs):
+    # One percent sign behind every eighth word, or none at all.
+    marked = lambda k: " ".join(w + "%" * (i % 8 == 0) for i, w in enumerate(prose(k, 80).split()))
+    rows = [(k, prose(k, 80), "en", "plain") for k in range(150)] + [(1000 + k, marked(k), "en", "prices") for k in range(150)]
+    limits = {r["of_source"]: r["max_symbol_rate"] for r in quality.thresholds(quality.text_measures(make_docs(rows))).collect()}
+    assert limits["plain"] < limits["prices"]
+
+
 @pytest.mark.parametrize("percent", [30, 60, 90])
 def test_quality_rules_hold_in_sources_full_of_junk(make_docs, percent):
     # Junk made up for the test: prose with a run of symbols behind every word.
@@ -122,6 +130,28 @@ def test_toxicity_on_held_out_texts(make_docs, odd_rows):
     assert len(odd) == len(odd_rows) and not any(r["p_toxic"] >= 0.5 for r in odd)
 
 
+def test_earlier_category_moves_the_later_verdict(make_docs):
+    # Made up for the test: toxic texts are junk with an insult; the probability of junk is set by hand below.
+    text = lambda k: prose(k, 60) + (" snorkwit" if k % 2 else "") + (" zzz" if k % 3 == 0 else "")
+    docs = make_docs([(k, text(k), "en", "a") for k in range(400)])
+    junk = (F.col("doc_id") % 3 == 0).cast("int")
+    chain = toxicity.fit_chain(docs, docs.select("doc_id", junk.alias("junk"), (junk * (F.col("doc_id") % 2)).alias("toxic")))
+    assert chain[1].model.coefficients[-1] > 0
+    rows = toxicity._with_words(make_docs([(1, text(1), "en", "a")]).select("doc_id", "text"))
+    low, high = (toxicity._scored(rows.withColumn("p_junk", F.lit(p)), chain[1], ["p_junk"]).first()["p_toxic"] for p in (0.0, 1.0))
+    assert high > low
+
+
+def test_columns_may_have_any_name(make_docs, odd_rows, spark):
+    names = ["bad_id", "bad_text", "hit_id", "hit_text", "of_id", "of_source", "copy", "copies", "mark_id", "text_id", "keep", "row"]
+    docs = make_docs(odd_rows).withColumns({name: F.lit(name) for name in names})
+    items = spark.createDataFrame([("a", odd_rows[0][1])], "item_id string, text string")
+    for kept in (quality.good_documents(docs), contamination.clean_documents(docs, items), mixing.mixed_documents(docs)):
+        assert kept.columns == docs.columns and kept.where("copy = 'copy' and bad_id = 'bad_id'").count() == kept.count() > 0
+    cut = line_dedup.with_kept_lines(docs, line_dedup.line_bitmaps(docs))
+    assert cut.columns == [*docs.columns, "n_dropped", "kept_text"] and cut.count() == len(odd_rows)
+
+
 def test_url_rules_and_mined_rules(spark):
     urls = {
         "https://A.Example.ORG/es/5": ("example.org/es/", "block"),
