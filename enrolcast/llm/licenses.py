@@ -2,100 +2,107 @@
 
 from __future__ import annotations
 
-import math
-import re
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from enrolcast.llm.texts import pinned
 
-#: Standard notices by SPDX identifier: short forms and the opening of the full text.
+#: Notices by SPDX identifier: short forms, titles and openings of the standard texts.
 NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("MIT", "Released under the MIT License."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 MIN_COSINE = 0.7
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 
-_TERM = r"[a-z0-9]+"
+
+def known_notices(spark: SparkSession) -> DataFrame:
+    """The notices above as a table with columns ``licence`` and ``notice``."""
+    rows = [F.struct(F.lit(name).alias("licence"), F.lit(text).alias("notice")) for name, text in NOTICES]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def _terms(text: Column) -> Column:
-    return F.split(F.lower(text), r"[^a-z0-9]+")
+    return F.filter(F.split(F.lower(text), r"[^a-z0-9]+"), lambda term: term != "")
 
 
-def _literal(values: list[str]) -> Column:
-    return F.array(*map(F.lit, values))
+def notice_index(notices: DataFrame) -> DataFrame:
+    """Terms of the notices: licence, notice, term, idf and unit (its part of the notice's unit vector).
 
+    ``telling`` marks the heaviest terms of each notice.  A passage without any
+    of them cannot reach the least cosine, which is at most the length of the
+    notice's vector over the terms they share.
+    """
+    counts = notices.distinct().select("licence", "notice", F.explode(_terms(F.col("notice"))).alias("term"))
+    counts = counts.groupBy("licence", "notice", "term").agg(F.count("*").alias("n"))
+    notice = Window.partitionBy("licence", "notice")
+    known = counts.withColumn("idf", _rarity(notices, F.count("*").over(Window.partitionBy("term"))))
+    unit = F.col("n") * F.col("idf") / F.sqrt(F.sum(F.pow(F.col("n") * F.col("idf"), F.lit(2))).over(notice))
+    heavier = notice.orderBy(F.desc("unit"), "term").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.sum(F.col("unit") * F.col("unit")).over(heavier), F.lit(0.0))
+    return known.withColumn("unit", unit).withColumn("telling", 1 - covered >= MIN_COSINE**2)
 
-def notice_weights(files: DataFrame) -> tuple[dict[str, float], list[dict[str, float]]]:
-    """Inverse document frequency of the notices' terms over all files, and the unit vector of each notice."""
-    notices = [re.findall(_TERM, text.lower()) for _, text in NOTICES]
-    terms = sorted({t for notice in notices for t in notice})
-    held = files.select(F.explode(F.array_append(F.array_intersect(_terms(F.coalesce("text", F.lit(""))), _literal(terms)), "")).alias("term"))
-    # A row for each term of the notices.
-    found = {r["term"]: r["count"] for r in held.groupBy("term").count().collect()}
-    n = found.get("", 0)
-    idf = {t: math.log((n + 1) / (found.get(t, 0) + 1)) + 0.01 for t in terms}
-    vectors = []
-    for notice in notices:
-        vector = {t: notice.count(t) * idf[t] for t in notice}
-        norm = math.sqrt(sum(x * x for x in vector.values()))
-        vectors.append({t: x / norm for t, x in vector.items()})
-    return idf, vectors
 
+def _rarity(notices: DataFrame, held_by: Column) -> Column:
+    """Inverse document frequency among the notices; a word that none of them holds weighs the most."""
+    return F.log((notices.distinct().count() + 1) / (held_by + 1)) + 0.01
 
-def _telling_terms(vectors: list[dict[str, float]]) -> list[str]:
-    """Terms of which a passage must hold one to reach the least cosine with any notice.
 
-    The cosine is at most the length of the notice's vector over the terms
-    they share, so the lightest terms cannot reach it by themselves.
-    """
-    telling = set()
-    for vector in vectors:
-        rest = 1.0
-        for term, x in sorted(vector.items(), key=lambda item: -item[1]):
-            if rest < MIN_COSINE**2:
-                break
-            telling.add(term)
-            rest -= x * x
-    return sorted(telling)
-
-
-def own_licences(files: DataFrame) -> DataFrame:
-    """The notice most like any line of each file (columns ``path`` and ``text``).
-
-    Licence files are also compared as a whole.  Returns path, licence and
-    cosine, only for files that reach the least cosine.
+def own_licences(files: DataFrame, notices: DataFrame) -> DataFrame:
+    """The notice most like any one to three neighbouring lines or sentences of each file.
+
+    Returns path, licence and cosine, only for files that reach the least
+    cosine.  All words of a passage count in its length, so a notice of an
+    unknown licence is not taken for a known one.  Of equally close notices
+    (to two digits) the last licence by name is taken.
     """
-    idf, vectors = notice_weights(files)
-    text, terms = F.coalesce("text", F.lit("")), sorted(idf)
-    passages = F.when(F.col("path").rlike(LICENCE_FILE), F.array_append(F.split(text, "\n"), text)).otherwise(F.split(text, "\n"))
-    telling = r"(?i)(?<![a-z0-9])(" + "|".join(_telling_terms(vectors)) + r")(?![a-z0-9])"
-    lines = files.where(text.rlike(telling)).select("path", F.explode(passages).alias("line")).where(F.col("line").rlike(telling))
-    words = lines.select("path", F.filter(_terms(F.col("line")), lambda t: t.isin(terms)).alias("words"))
-    counts = words.select("path", F.transform(F.array_distinct("words"), lambda t: F.struct(t.alias("term"), F.size(F.filter("words", lambda w: w == t)).alias("n"))).alias("counts"))
-
-    def total(weights: dict[str, float], power: int) -> Column:
-        table = F.create_map(*[F.lit(x) for item in weights.items() for x in item])
-        return F.aggregate(
-            "counts", F.lit(0.0), lambda done, c: done + F.pow(c["n"] * F.coalesce(F.element_at(table, c["term"]), F.lit(0.0)), F.lit(power))
-        )
-
-    norm = F.sqrt(total(idf, 2))
-    likeness = [
-        F.struct((total({t: x * idf[t] for t, x in vector.items()}, 1) / norm).alias("cosine"), F.lit(name).alias("licence"))
-        for (name, _), vector in zip(NOTICES, vectors, strict=True)
-    ]
-    best = counts.select("path", F.greatest(*likeness).alias("best")).groupBy("path").agg(F.max("best").alias("best"))
+    index = pinned(notice_index(notices))
+    # One row for each telling word of the notices.
+    telling = sorted(r["term"] for r in index.where("telling").select("term").distinct().collect())
+    telling = r"(?i)(?<![a-z0-9])(" + "|".join(telling) + r")(?![a-z0-9])"
+    pieces = F.split("text", r"\n|(?<=[.!?])\s")
+    following = [F.slice(pieces, k, F.size(pieces)) for k in (2, 3)]
+    near = files.where(F.col("text").rlike(telling)).select("path", F.inline(F.arrays_zip(pieces, *following))).toDF("path", "a", "b", "c")
+    runs = F.array("a", F.concat_ws(" ", "a", "b"), F.concat_ws(" ", "a", "b", "c"))
+    passages = near.select("path", F.explode(runs).alias("passage")).where(F.col("passage").rlike(telling))
+    # Repeated passages of a path multiply all their counts alike, which leaves the cosine as it is.
+    words = passages.select("path", F.xxhash64("passage").alias("passage"), F.explode(_terms(F.col("passage"))).alias("term"))
+    counts = words.groupBy("path", "passage", "term").agg(F.count("*").alias("n"))
+    weighed = counts.join(index.select("term", "idf").distinct(), "term", "left").withColumn("known", F.col("idf").isNotNull())
+    x = F.col("n") * F.coalesce("idf", _rarity(notices, F.lit(0)))
+    vectors = weighed.groupBy("path", "passage").agg(
+        F.sum(x * x).alias("square"),
+        F.sum(F.when(F.col("known"), x * x)).alias("shared"),
+        F.collect_list(F.when(F.col("known"), F.struct("term", x.alias("x")))).alias("terms"),
+    )
+    close = vectors.where(F.col("shared") >= MIN_COSINE**2 * F.col("square")).select("path", "passage", "square", F.inline("terms"))
+    likeness = close.join(index.select("term", "licence", "notice", "unit"), "term").groupBy("path", "passage", "licence", "notice")
+    cosine = F.round(F.sum(F.col("x") * F.col("unit")) / F.sqrt(F.max("square")), 2)
+    best = likeness.agg(cosine.alias("cosine")).groupBy("path").agg(F.max(F.struct("cosine", "licence")).alias("best"))
     return best.select("path", "best.licence", "best.cosine").where(F.col("cosine") >= MIN_COSINE)
 
 
@@ -103,18 +110,24 @@ def _folder(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
-def licensed(files: DataFrame) -> DataFrame:
+def licensed(files: DataFrame, notices: DataFrame | None = None) -> DataFrame:
     """Licence of each file: its own notice, else that of the nearest licence file in a directory above it.
 
-    Returns a row for each input row: path, licence, origin (own, inherited or
-    NULL) and cosine.  Of several licence files in one directory the closest
-    match counts.  Rows that repeat a path share its best notice.  A NULL path
-    has no directory and inherits nothing.
+    ``files`` has path and text; ``notices`` has licence and notice (some
+    hundreds at most) and is the list of this module by default.  Returns a row
+    for each input row: path, licence, origin (own, inherited or NULL) and
+    cosine.  Of several licence files in one directory the closest match
+    counts.  A licence file without a known notice, such as one that reserves
+    all rights, ends the search: nothing below it inherits from above.
+
+    Rows that repeat a path share its best notice.  A NULL path has no
+    directory and inherits nothing.  NULL and empty texts have no notice, long
+    ones are read whole.  No files give no rows.
     """
     files = files.select("path", "text")
-    own = pinned(own_licences(files))
-    declared = own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(_folder(F.col("path")).alias("above"))
-    declared = declared.agg(F.max(F.struct("cosine", "licence"))["licence"].alias("declared"))
+    own = pinned(own_licences(files, known_notices(files.sparkSession) if notices is None else notices))
+    stated = files.select("path").where(F.col("path").rlike(LICENCE_FILE)).distinct().join(own, "path", "left")
+    declared = stated.groupBy(_folder(F.col("path")).alias("above")).agg(F.max(F.struct("cosine", "licence"))["licence"].alias("declared"))
     folders = files.where("path is not null").select(_folder(F.col("path")).alias("folder")).distinct()
     parts = F.split("folder", "/")
     upward = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.struct(n.alias("depth"), F.array_join(F.slice(parts, 1, n), "/").alias("above")))

@@ -160,6 +160,34 @@ def test_licences_own_and_inherited(spark):
     assert licenses.licensed(frame.limit(0)).count() == 0
 
 
+def test_similar_licences_are_told_apart(spark):
+    notices = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "# licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Released under the ISC License.": "ISC",
+        "Released under the BSD 2-Clause License.": "BSD-2-Clause",
+        "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not\n// distributed": "MPL-2.0",
+        "Released under the Example Corporation Licence.": None,
+        "Licensed under the EUPL, Version 1.2": None,
+        "Please mind the version of the license when you use this work.": None,
+    }
+    files = spark.createDataFrame([(f"{k}/a.py", f"{prose(k, 40)}\n{text}\n{prose(k, 9)}") for k, text in enumerate(notices)], "path string, text string")
+    got = {r["path"]: r["licence"] for r in licenses.licensed(files).collect()}
+    assert [got[f"{k}/a.py"] for k in range(len(notices))] == list(notices.values())
+
+
+def test_unknown_licence_files_end_the_search(spark):
+    rows = [("LICENSE", "Released under the MIT License."), ("a/LICENSE", "All rights reserved."), ("a/b/x.py", "x"), ("c/x.py", "x"), ("a/e/COPYING", None)]
+    files = spark.createDataFrame(rows, "path string, text string")
+    got = {r["path"]: (r["licence"], r["origin"]) for r in licenses.licensed(files).collect()}
+    assert got["a/b/x.py"] == got["a/LICENSE"] == got["a/e/COPYING"] == (None, None)
+    assert got["c/x.py"] == ("MIT", "inherited")
+    own = spark.createDataFrame([("House-1", "All rights reserved.")], "licence string, notice string")
+    assert {r["path"]: r["licence"] for r in licenses.licensed(files, own).collect()}["a/b/x.py"] == "House-1"
+
+
 def test_secrets_on_held_out_findings(spark):
     # Invented credentials and order numbers, made up for the test.
     rng = random.Random(9)
