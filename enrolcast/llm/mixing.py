@@ -11,8 +11,9 @@ from enrolcast.llm.texts import count_words, pinned
 MAX_EPOCHS = 3
 #: Weights of the sources in order of their names, over and over.
 WEIGHTS = (5, 2, 1)
-#: Ranges of sampling keys for which sizes are summed before documents are ordered.
-BUCKETS = 4096
+#: Ranges of sampling keys in each doubling of the key, for which sizes are summed before documents are ordered.
+#: Exponential keys of any rate put at most ln(2) / e / 1024 of a source, 1 row in 4,000, into one range.
+BUCKETS = 1024
 
 
 def quality_weight(text: Column) -> Column:
@@ -21,6 +22,11 @@ def quality_weight(text: Column) -> Column:
     return F.coalesce(F.greatest(F.lit(0.1), F.pow(plain, F.lit(4))), F.lit(1.0))
 
 
+def key_range(key: Column) -> Column:
+    """Number of the range that holds a sampling key; ranges are ordered as the keys are."""
+    return F.floor(F.log2(key) * BUCKETS).cast("int")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """Token budgets of the sources (columns ``source`` and ``source_size``, a row for each).
 
@@ -48,18 +54,20 @@ def mixed(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 0) ->
     Adds source_size, target and copies.  A source is taken whole as often as
     its budget allows; the rest is filled with documents in the order of
     Efraimidis-Spirakis keys, -ln(u) / quality with u drawn from a hash of the
-    id and the seed, so that reruns agree.  The last document is taken when
+    row and the seed, so that reruns agree.  The last document is taken when
     at least half of it fits.  Sizes are summed over ranges of keys first; a
-    large source is therefore ordered in thousands of small parts.
+    large source is therefore ordered in thousands of small parts, whatever
+    its weights.
 
     A NULL source is a source of its own.  Rows that repeat a doc_id are
-    taken or left one by one.  Empty texts take part with size 0.
+    taken or left one by one.  Empty texts take part with size 0, long ones
+    with their full size.  No rows give no rows.
     """
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = pinned(source_targets(sizes, weights)).withColumnRenamed("source", "of")
-    u = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
+    u = (F.shiftrightunsigned(F.xxhash64(*rows.columns, F.lit(seed)), 12) + 0.5) / float(1 << 52)
     keyed = rows.withColumn("key", -F.log(u) / F.col("quality"))
-    keyed = keyed.withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * BUCKETS).cast("int"))
+    keyed = keyed.withColumn("bucket", key_range(F.col("key")))
     sums = keyed.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
     lower = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select(
