@@ -15,6 +15,8 @@ SHARDS = 24
 #: A splitter may miss its place by this share of a shard.
 TOLERANCE = 0.01
 FIRST_PROBES = 4096
+#: One task orders the rows of a key range: at most this share of a shard, by bytes and by rows.
+LARGEST_RANGE = 0.05
 #: New probes inside a key range that is still too heavy.
 PROBES = 256
 _LOW_BITS = (1 << 24) - 1
@@ -46,21 +48,23 @@ def _ranges(keys: DataFrame, shards: int, tolerance: float) -> tuple[list[int],
 
     Each pass counts the exact bytes and rows between neighbouring probes.
     Ranges that hold the place of a splitter and are heavier than the
-    tolerance get more probes, until none is left or a range is one row or one key.
+    tolerance get more probes, and so do ranges too large for one task, until
+    none is left or a range is one row or one key.
     """
     low, high = -(1 << 63), 1 << 63
     probes = [low + k * ((high - low) // FIRST_PROBES) for k in range(1, FIRST_PROBES)]
     while True:
         counted = keys.groupBy(_range_of(probes)("key").alias("range")).agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
         found = sorted(counted.collect())
-        total = sum(r["size"] for r in found)
+        total, n_rows = sum(r["size"] for r in found), sum(r["rows"] for r in found)
         more, table, below = set(), [], 0
         first = dict.fromkeys(range(shards), 0)
         for r in found:
             a = probes[r["range"] - 1] if r["range"] else low
             b = probes[r["range"]] if r["range"] < len(probes) else high
             splits = below * shards // total != (below + r["size"]) * shards // total
-            if splits and r["size"] > tolerance * total / shards and r["rows"] > 1 and b - a > 1:
+            large = max(r["size"] / total, r["rows"] / n_rows) * shards > LARGEST_RANGE
+            if (large or splits and r["size"] > tolerance * total / shards) and r["rows"] > 1 and b - a > 1:
                 more.update(range(a + max(1, (b - a) // PROBES), b, max(1, (b - a) // PROBES)))
             shard = min(shards - 1, (2 * below + r["size"]) * shards // (2 * total))
             table.append((r["range"], shard, first[shard]))
@@ -78,7 +82,9 @@ def sharded(rows: DataFrame, key: Column, size: Column, shards: int = SHARDS, to
     ``key`` is a long that orders the rows, ``size`` a positive number of
     bytes.  Shards are consecutive key ranges of near-equal bytes.  Rows with
     equal keys stay in one shard; a NULL key counts as 0.  Input columns named
-    shard or slot are replaced.  No rows give no rows.
+    shard or slot are replaced.  No rows give no rows.  A range of many rows
+    is cut until a task orders at most a twentieth of a shard; only rows with
+    one and the same key stay together.
     """
     kept = [F.col("row").getField(c).alias(c) for c in rows.columns if c not in ("shard", "slot")]
     rows = rows.select(F.struct("*").alias("row"), F.coalesce(key, F.lit(0)).alias("key"), size.alias("size"))
