@@ -41,7 +41,10 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
 
 
 def _hits(texts: DataFrame, hashes: DataFrame, widths: list[int]) -> DataFrame:
-    """Places whose window hash is in the set, and one row without a place for each text."""
+    """Places whose window hash is in the set, and one row without a place and without words for each text.
+
+    The row without a place has the text's own hash, so that such rows spread over all tasks.
+    """
     n = F.size("words")
     windows = F.concat(*[_window_hashes("words", w) for w in widths], F.array(F.lit(None).cast("long")))
     found = texts.select("doc_id", "text_id", "words", F.posexplode(windows).alias("place", "hash"))
@@ -51,8 +54,9 @@ def _hits(texts: DataFrame, hashes: DataFrame, widths: list[int]) -> DataFrame:
     for w in widths:
         place = F.when(F.col("width") == w, F.col("place") - before).otherwise(place)
         before = before + F.greatest(n - w + 1, F.lit(0))
-    run = F.when(F.col("width").isNotNull(), F.slice("words", place + 1, F.col("width")))
-    return found.select("doc_id", "text_id", n.alias("n_words"), "hash", "width", place.alias("place"), run.alias("run"))
+    run = F.when(F.col("width").isNotNull(), F.slice("words", place + 1, F.col("width"))).otherwise(F.array().cast("array<string>"))
+    spread = F.coalesce("hash", F.xxhash64("doc_id", "text_id")).alias("hash")
+    return found.select("doc_id", "text_id", n.alias("n_words"), spread, "width", place.alias("place"), run.alias("run"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -75,7 +79,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     parts = [_hits(texts, keys.where(F.pmod("hash", F.lit(passes)) == k), widths) for k in range(passes)]
     found = reduce(DataFrame.union, parts)
     exact = windows.select("hash", F.col("words").alias("run"), "item_id", F.lit(True).alias("known"))
-    verified = found.join(exact, ["hash", "run"], "left").where("known or hash is null")
+    verified = found.join(exact, ["hash", "run"], "left").where("known or width is null")
     by_text = verified.groupBy("doc_id", "text_id").agg(
         F.max("n_words").cast("long").alias("n_words"),
         F.collect_set(F.when(F.col("known"), F.struct("place", "width"))).alias("runs"),
