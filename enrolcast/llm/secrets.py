@@ -98,10 +98,14 @@ def secrets(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every candidate of the documents with its probability of being a secret.
 
     Returns doc_id, place, run, value, probability and secret.  Without candidates
-    there are no rows; without labels nothing can be learnt and the fit fails.
+    there are no rows; with candidates but no labels nothing can be learnt and the
+    fit fails.  NULL and empty texts have no candidates, long ones are read whole.
     Repeated rows are judged alike, each on its own.
     """
     findings = pinned(described(pinned(candidates(docs)), dictionary(docs)))
+    if findings.isEmpty():
+        nothing = findings.select("doc_id", "place", "run", "value", F.lit(0.0).alias("probability"))
+        return nothing.withColumn("secret", F.lit(False))
     judged = fit_filter(findings, labels).transform(findings)
     p = vector_to_array("probability")[1]
     return judged.select("doc_id", "place", "run", "value", p.alias("probability"), (p >= 0.5).alias("secret"))

@@ -118,6 +118,13 @@ def test_mix_meets_its_targets(spark):
     assert {r["doc_id"]: r["copies"] for r in again.collect()} == {r["doc_id"]: r["copies"] for r in out}
 
 
+@pytest.mark.parametrize("quality", [0.1, 1.0])
+def test_no_range_of_sampling_keys_is_crowded(spark, quality):
+    u = (F.col("id") + 0.5) / 200_000
+    ranges = spark.range(200_000).groupBy(mixing.key_range(-F.log(u) / quality)).count()
+    assert ranges.agg(F.max("count")).first()[0] <= 60
+
+
 def test_mixed_documents_take_odd_rows(make_docs, odd_rows):
     docs = make_docs(odd_rows)
     out = mixing.mixed_documents(docs)
@@ -140,6 +147,15 @@ def test_shards_are_even_and_gapless(make_docs, odd_rows):
     assert sharding.shard_documents(make_docs([])).count() == 0
 
 
+def test_copies_do_not_crowd_one_range_of_keys(make_docs):
+    rows = [(k, "the same text" if k % 3 == 0 else prose(k, 5), "en", "a") for k in range(9000)]
+    docs = make_docs(rows)
+    keys = docs.select(sharding.copies_together(docs["text"], docs["doc_id"]).alias("key"), F.lit(20).alias("size"))
+    probes, _ = sharding._ranges(keys, 6, 0.01)
+    crowd = keys.groupBy(sharding._range_of(probes)("key")).count().agg(F.max("count")).first()[0]
+    assert crowd <= sharding.LARGEST_RANGE * 9000 / 6
+
+
 def test_licences_own_and_inherited(spark):
     filler = prose(1, 300)
     files = {
@@ -200,6 +216,7 @@ def test_secrets_on_held_out_findings(spark):
     labels = secrets.candidates(docs.where("doc_id < 100")).select("doc_id", "place", (F.length("value") == 40).cast("int").alias("secret"))
     out = secrets.secrets(docs, labels).where("doc_id >= 100").collect()
     assert len(out) == 200 and all(r["secret"] == (len(r["value"]) == 40) for r in out)
+    assert secrets.secrets(docs.limit(0), labels).count() == 0
 
 
 def test_every_run_of_a_word_is_a_candidate(spark):
