@@ -47,29 +47,36 @@ def known_notices(spark: SparkSession) -> DataFrame:
 
 
 def _terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^a-z0-9]+"), lambda term: term != "")
+    """Distinct words of the text: a word counts once, however often it stands there."""
+    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^a-z0-9]+"), lambda term: term != ""))
+
+
+def _rarity(n_notices: int, held_by: Column) -> Column:
+    """Inverse document frequency among the notices; a word that none of them holds weighs the most."""
+    return F.log((n_notices + 1) / (held_by + 1)) + 0.01
 
 
 def notice_index(notices: DataFrame) -> DataFrame:
-    """Terms of the notices: licence, notice, term, idf and unit (its part of the notice's unit vector).
+    """Terms of the notices: licence, notice, term, idf and unit (its part of the notice's unit vector)."""
+    terms = notices.distinct().select("licence", "notice", F.explode(_terms(F.col("notice"))).alias("term"))
+    terms = terms.withColumn("idf", _rarity(notices.distinct().count(), F.count("*").over(Window.partitionBy("term"))))
+    length = F.sqrt(F.sum(F.col("idf") * F.col("idf")).over(Window.partitionBy("licence", "notice")))
+    return terms.withColumn("unit", F.col("idf") / length)
 
-    ``telling`` marks the heaviest terms of each notice.  A passage without any
-    of them cannot reach the least cosine, which is at most the length of the
-    notice's vector over the terms they share.
-    """
-    counts = notices.distinct().select("licence", "notice", F.explode(_terms(F.col("notice"))).alias("term"))
-    counts = counts.groupBy("licence", "notice", "term").agg(F.count("*").alias("n"))
-    notice = Window.partitionBy("licence", "notice")
-    known = counts.withColumn("idf", _rarity(notices, F.count("*").over(Window.partitionBy("term"))))
-    unit = F.col("n") * F.col("idf") / F.sqrt(F.sum(F.pow(F.col("n") * F.col("idf"), F.lit(2))).over(notice))
-    heavier = notice.orderBy(F.desc("unit"), "term").rowsBetween(Window.unboundedPreceding, -1)
-    covered = F.coalesce(F.sum(F.col("unit") * F.col("unit")).over(heavier), F.lit(0.0))
-    return known.withColumn("unit", unit).withColumn("telling", 1 - covered >= MIN_COSINE**2)
 
+def _telling_terms(files: DataFrame, index: DataFrame, known: Column) -> list[str]:
+    """Terms of which a passage must hold one to reach the least cosine: of each notice those rarest among the files.
 
-def _rarity(notices: DataFrame, held_by: Column) -> Column:
-    """Inverse document frequency among the notices; a word that none of them holds weighs the most."""
-    return F.log((notices.distinct().count() + 1) / (held_by + 1)) + 0.01
+    The cosine is at most the length of the notice's vector over the terms
+    they share, so the other terms cannot reach it by themselves.
+    """
+    held = F.array_intersect(F.split(F.lower("text"), r"[^a-z0-9]+"), known)
+    common = files.select(F.explode(held).alias("term")).groupBy("term").agg(F.count("*").alias("n_files"))
+    rarer = Window.partitionBy("licence", "notice").orderBy(F.coalesce("n_files", F.lit(0)), "term").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.sum(F.col("unit") * F.col("unit")).over(rarer), F.lit(0.0))
+    telling = index.join(common, "term", "left").select("term", covered.alias("covered")).where(1 - F.col("covered") >= MIN_COSINE**2)
+    # Words of the notices only.
+    return sorted(row["term"] for row in telling.select("term").distinct().collect())
 
 
 def own_licences(files: DataFrame, notices: DataFrame) -> DataFrame:
@@ -81,28 +88,28 @@ def own_licences(files: DataFrame, notices: DataFrame) -> DataFrame:
     (to two digits) the last licence by name is taken.
     """
     index = pinned(notice_index(notices))
-    # One row for each telling word of the notices.
-    telling = sorted(r["term"] for r in index.where("telling").select("term").distinct().collect())
-    telling = r"(?i)(?<![a-z0-9])(" + "|".join(telling) + r")(?![a-z0-9])"
+    # One row for each word of the notices.
+    vocabulary = sorted(index.groupBy("term").agg(F.max("idf")).collect())
+    known = F.array(*[F.lit(term) for term, _ in vocabulary]).cast("array<string>")
+    idf = F.create_map(F.lit(""), F.lit(0.0), *[F.lit(x) for term, weight in vocabulary for x in (term, weight)])
+    telling = r"(?i)(?<![a-z0-9])(" + "|".join(_telling_terms(files, index, known)) + r")(?![a-z0-9])"
+
     pieces = F.split("text", r"\n|(?<=[.!?])\s")
     following = [F.slice(pieces, k, F.size(pieces)) for k in (2, 3)]
     near = files.where(F.col("text").rlike(telling)).select("path", F.inline(F.arrays_zip(pieces, *following))).toDF("path", "a", "b", "c")
     runs = F.array("a", F.concat_ws(" ", "a", "b"), F.concat_ws(" ", "a", "b", "c"))
     passages = near.select("path", F.explode(runs).alias("passage")).where(F.col("passage").rlike(telling))
-    # Repeated passages of a path multiply all their counts alike, which leaves the cosine as it is.
-    words = passages.select("path", F.xxhash64("passage").alias("passage"), F.explode(_terms(F.col("passage"))).alias("term"))
-    counts = words.groupBy("path", "passage", "term").agg(F.count("*").alias("n"))
-    weighed = counts.join(index.select("term", "idf").distinct(), "term", "left").withColumn("known", F.col("idf").isNotNull())
-    x = F.col("n") * F.coalesce("idf", _rarity(notices, F.lit(0)))
-    vectors = weighed.groupBy("path", "passage").agg(
-        F.sum(x * x).alias("square"),
-        F.sum(F.when(F.col("known"), x * x)).alias("shared"),
-        F.collect_list(F.when(F.col("known"), F.struct("term", x.alias("x")))).alias("terms"),
-    )
-    close = vectors.where(F.col("shared") >= MIN_COSINE**2 * F.col("square")).select("path", "passage", "square", F.inline("terms"))
-    likeness = close.join(index.select("term", "licence", "notice", "unit"), "term").groupBy("path", "passage", "licence", "notice")
-    cosine = F.round(F.sum(F.col("x") * F.col("unit")) / F.sqrt(F.max("square")), 2)
-    best = likeness.agg(cosine.alias("cosine")).groupBy("path").agg(F.max(F.struct("cosine", "licence")).alias("best"))
+
+    words = passages.select("path", _terms(F.col("passage")).alias("words"))
+    words = words.select("path", F.array_sort(F.array_intersect("words", known)).alias("held"), F.size("words").alias("n"))
+    # No known word outweighs an unknown one, so the squared cosine is at most the share of known words.
+    close = words.where(F.size("held") >= MIN_COSINE**2 * F.col("n")).distinct()
+    unknown = (F.col("n") - F.size("held")) * F.pow(_rarity(notices.distinct().count(), F.lit(0)), F.lit(2))
+    square = F.aggregate("held", F.lit(0.0), lambda done, term: done + F.pow(F.element_at(idf, term), F.lit(2))) + unknown
+    likeness = close.select("path", "held", square.alias("square"), F.explode("held").alias("term")).join(index, "term")
+    cosine = F.round(F.sum(F.col("idf") * F.col("unit")) / F.sqrt("square"), 2)
+    best = likeness.groupBy("path", "held", "square", "licence", "notice").agg(cosine.alias("cosine"))
+    best = best.groupBy("path").agg(F.max(F.struct("cosine", "licence")).alias("best"))
     return best.select("path", "best.licence", "best.cosine").where(F.col("cosine") >= MIN_COSINE)
 
 
