@@ -44,6 +44,13 @@ def test_errors_equal_those_of_models_fitted_alone(folds):
     assert got[1] < 0.15 < got[0]
 
 
+def test_stumps_keep_no_numbers_per_model_in_the_rows(folds, monkeypatch):
+    kept, pin = set(), tuning.pin
+    monkeypatch.setattr(tuning, "pin", lambda rows, reliable: kept.update(rows.columns) or pin(rows, reliable))
+    tuning.cross_validated_errors(folds, [replace(PARAMS, num_leaves=2, num_rounds=1)], 3, 2, ["x", "k"], ["k"])
+    assert kept == {"__rid", "x", "k", "yield", "n", "id", "codes", "y", "folds"}
+
+
 def test_splits_equal_the_single_search():
     rng = np.random.default_rng(4)
     offsets, categorical = np.array([0, 6, 13]), [True, False]
