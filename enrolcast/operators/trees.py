@@ -1,6 +1,6 @@
 """Boosted trees with several leaves, grown best leaf first.
 
-The binned rows stay where they are.  A pass sends the trees grown since the
+The binned rows stay where they are, as blocks of NumPy arrays.  A pass sends the trees grown since the
 last pin to the tasks, which place their rows and count gradients per node
 and bin; Spark adds the counts up, and one histogram per open node comes
 back.  Gradients are counted as whole numbers, so the model does not depend
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrolcast import config as C
+from enrolcast.operators.blocks import pack, unpack
 from enrolcast.operators.boosting import _codes, _leaf, best_split
 from enrolcast.operators.sampling import row_hash
 from enrolcast.operators.stumps import BoostingParams, fit_bins, pin
@@ -34,7 +35,7 @@ NODE_SCHEMA = (
 _UNIT = float(1 << 24)
 #: Trees after which the margins are written out again.
 _PIN_EVERY = 10
-_STATE = "codes array<int>, y double, id long, margin double"
+_BLOCK = {"codes": np.int32, "y": np.float64, "id": np.int64, "margin": np.float64}
 
 
 @dataclass
@@ -45,10 +46,11 @@ class Tree:
     values: dict[int, float] = field(default_factory=dict)
 
     def place(self, codes: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(codes), np.int64)
+        """Node of each row; ``codes`` has one line per predictor."""
+        node = np.zeros(codes.shape[1], np.int32)
         for at, predictor, goes_left, left, right in self.splits:
             here = np.flatnonzero(node == at)
-            node[here] = np.where(goes_left[codes[here, predictor]], left, right)
+            node[here] = np.where(goes_left[codes[predictor][here]], left, right)
         return node
 
     def margin(self, codes: np.ndarray) -> np.ndarray:
@@ -63,15 +65,17 @@ def _in_bag(ids: np.ndarray, draw: int, share: float) -> np.ndarray:
     return (mixed >> np.uint64(11)) / float(1 << 53) < share
 
 
-def _columns(batch: pa.RecordBatch, trees: list[Tree]) -> tuple[np.ndarray, np.ndarray]:
-    codes = batch["codes"].flatten().to_numpy().reshape(len(batch), -1)
-    return codes, batch["margin"].to_numpy() + sum(tree.margin(codes) for tree in trees)
+def _columns(block: dict[str, np.ndarray], trees: list[Tree]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes [predictor, row] and margins of a block."""
+    codes = np.ascontiguousarray(block["codes"].T)
+    return codes, block["margin"][:, 0] + sum(tree.margin(codes) for tree in trees)
 
 
 def _advance(trees: list[Tree]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield batch.set_column(3, "margin", pa.array(_columns(batch, trees)[1]))
+        for batch in batches:
+            margins = [_columns(block, trees)[1].tobytes() for block in unpack([batch], _BLOCK)]
+            yield batch.set_column(batch.schema.get_field_index("margin"), "margin", pa.array(margins, pa.binary()))
 
     return run
 
@@ -84,16 +88,16 @@ def _count(trees: list[Tree], growing: Tree, wanted: list[int], offsets: np.ndar
         sums = np.zeros((3, len(wanted) * width))
         place = np.full(max(wanted) + 1, -1)
         place[wanted] = np.arange(len(wanted))
-        for batch in filter(len, batches):
-            codes, margin = _columns(batch, trees)
+        for block in unpack(batches, _BLOCK):
+            codes, margin = _columns(block, trees)
             node = growing.place(codes)
             slot = np.where(node < len(place), place[np.minimum(node, len(place) - 1)], -1)
-            use = (slot >= 0) & _in_bag(batch["id"].to_numpy(), draw, share)
+            use = (slot >= 0) & _in_bag(block["id"][:, 0], draw, share)
             p = 1 / (1 + np.exp(-margin[use]))
-            cells = (slot[use, None] * width + offsets[:-1] + codes[use]).ravel()
-            parts = (np.rint((p - batch["y"].to_numpy()[use]) * _UNIT), np.rint(p * (1 - p) * _UNIT), np.ones(len(p)))
+            cells = (slot[use] * width + offsets[:-1, None] + codes[:, use]).ravel()
+            parts = (np.rint((p - block["y"][use, 0]) * _UNIT), np.rint(p * (1 - p) * _UNIT), np.ones(len(p)))
             for k, part in enumerate(parts):
-                sums[k] += np.bincount(cells, np.repeat(part, codes.shape[1]), sums.shape[1])
+                sums[k] += np.bincount(cells, np.tile(part, len(codes)), sums.shape[1])
         cell = np.flatnonzero(sums[2])
         yield pa.record_batch({"cell": pa.array(cell), **{c: pa.array(sums[k, cell].astype(np.int64)) for k, c in enumerate("ghn")}})
 
@@ -164,20 +168,13 @@ def fit_trees(
     spec = fit_bins(train, predictors, categorical, params.max_bins)
     sizes = [len(spec.categorical[f]) + 1 if f in spec.categorical else len(spec.numeric[f]) + 2 for f in predictors]
     offsets = np.cumsum([0, *sizes])
-    state = pin(
-        train.select(
-            _codes(spec, predictors).alias("codes"),
-            F.col(label).cast("double").alias("y"),
-            row_hash(train, params.seed).alias("id"),
-            F.lit(0.0).alias("margin"),
-        ),
-        reliable=True,
-    )
-    mean = state.agg(F.avg("y")).first()[0]
+    mean = train.agg(F.avg(F.col(label).cast("double"))).first()[0]
     if mean is None:
         raise ValueError("no training rows")
     mean = min(max(mean, 1e-15), 1 - 1e-15)
     init = math.log(mean / (1 - mean))
+    columns = {"codes": _codes(spec, predictors), "y": F.col(label).cast("double"), "id": row_hash(train, params.seed), "margin": F.lit(0.0)}
+    state = pin(pack(train.select(*[c.alias(name) for name, c in columns.items()]), _BLOCK), reliable=True)
     recent = [Tree(values={0: init})]
     rng = random.Random(params.seed)
     n_drawn = max(1, int(len(predictors) * params.feature_fraction + 0.5))
@@ -218,7 +215,7 @@ def fit_trees(
             out.append((t, number, f, *test, a, b, None, int(n), init))
         recent.append(tree)
         if len(recent) >= _PIN_EVERY:
-            state, recent = pin(state.mapInArrow(_advance(recent), _STATE), reliable=True), []
+            state, recent = pin(state.mapInArrow(_advance(recent), state.schema), reliable=True), []
     return spark.createDataFrame(out, NODE_SCHEMA)
 
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from enrolcast import config as C
 from enrolcast import jobs
 from enrolcast.operators import sampling
+from enrolcast.operators import trees as T
+from enrolcast.operators.blocks import pack, unpack
 from enrolcast.operators.metrics import roc_auc
 from enrolcast.operators.stumps import BoostingParams
 from enrolcast.operators.trees import fit_trees, tree_probability
@@ -53,6 +56,19 @@ def test_partitioning_does_not_change_the_model(rows):
     assert first == _nodes(fit_trees(rows.coalesce(1), PARAMS, ["x", "k"], ["k"]))
 
 
+def test_margins_advance_in_their_blocks(spark):
+    """A tree that tells code 0 of the second predictor from the others."""
+    made = spark.range(9000).select(F.array((F.col("id") % 5).cast("int"), (F.col("id") % 3).cast("int")).alias("codes"), F.lit(1.0).alias("y"), "id", (F.col("id") / 8).alias("margin"))
+    tree = T.Tree([(0, 1, np.array([True, False, False]), 1, 2)], {1: 10.0, 2: -10.0})
+    blocks = pack(made, T._BLOCK).checkpoint()
+    moved = blocks.mapInArrow(T._advance([tree]), blocks.schema).toArrow()
+    assert len(moved) == blocks.count() < 100
+    found = list(unpack(moved.to_batches(), T._BLOCK))
+    ids, margin = (np.concatenate([block[c][:, 0] for block in found]) for c in ("id", "margin"))
+    assert sorted(ids) == list(range(9000))
+    assert (margin == ids / 8 + np.where(ids % 3 == 0, 10, -10)).all()
+
+
 def test_no_rows_is_an_error(rows):
     with pytest.raises(ValueError, match="no training rows"):
         fit_trees(rows.limit(0), PARAMS, ["x", "k"], ["k"])
